@@ -61,16 +61,50 @@ def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def range_pattern(low: int, high: int, width: int) -> str:
+    """A regular expression for ``width``-digit numbers from ``low`` to ``high``.
+
+    Built digit by digit: ``range_pattern(1800, 2025, 4)`` gives
+    ``(1[8-9][0-9]{2}|200[0-9]|20[1-1][0-9]{1}|202[0-5])``.
+    """
+
+    def parts(lo: str, hi: str):
+        n = len(lo)
+        if lo == hi:
+            return [lo]
+        if n == 1:
+            return [f"[{lo}-{hi}]"]
+        if lo[1:] == "0" * (n - 1) and hi[1:] == "9" * (n - 1):
+            return [f"[{lo[0]}-{hi[0]}][0-9]{{{n - 1}}}"]
+        if lo[0] == hi[0]:
+            return [lo[0] + p for p in parts(lo[1:], hi[1:])]
+        out = [lo[0] + p for p in parts(lo[1:], "9" * (n - 1))]
+        if int(hi[0]) - int(lo[0]) > 1:
+            out.append(f"[{int(lo[0]) + 1}-{int(hi[0]) - 1}][0-9]{{{n - 1}}}")
+        return out + [hi[0] + p for p in parts("0" * (n - 1), hi[1:])]
+
+    if not (0 <= low <= high < 10**width):
+        raise ValueError(f"range {low}-{high} does not fit {width} digits")
+    return "(" + "|".join(parts(str(low).zfill(width), str(high).zfill(width))) + ")"
+
+
+def _digits(extracted: Column) -> Column:
+    """An extracted run of ASCII digits as int; no match ('') gives NULL.
+
+    The empty text is turned into NULL before the cast: casting '' is the
+    slow failure path of a cast, and most texts have no match.
+    """
+    return F.nullif(extracted, F.lit("")).cast("int")
+
+
 def _leftmost_digit_window(c: Column, width: int, low: int, high: int) -> Column:
     """Value of the leftmost run of ``width`` consecutive digits in [low, high].
 
-    The lookahead makes every start position a candidate, so windows overlap
-    and a long digit run is searched one character at a time.
+    Every alternative of the pattern is exactly ``width`` digits long, so
+    the leftmost match is the leftmost window in range, also inside a longer
+    digit run.
     """
-    windows = F.regexp_extract_all(c, F.lit(f"(?=([0-9]{{{width}}}))"), 1)
-    values = F.transform(windows, lambda w: w.cast("int"))
-    hits = F.filter(values, lambda v: v.between(low, high))
-    return F.get(hits, 0)
+    return _digits(F.regexp_extract(c, range_pattern(low, high, width), 1))
 
 
 def year_in_text(c, low: int = YEAR_LOW, high: int = YEAR_HIGH) -> Column:
@@ -81,8 +115,9 @@ def year_in_text(c, low: int = YEAR_LOW, high: int = YEAR_HIGH) -> Column:
 def year_from_short_date(c, pivot: int = SHORT_DATE_PIVOT) -> Column:
     """Rule 2: the year of the leftmost ``dd.dd.dd`` shape, pivoting at ``pivot``."""
     c = _as_col(c)
-    yy = F.regexp_extract(c, SHORT_DATE_PATTERN, 3).try_cast("int")
-    return F.when(yy < pivot, yy + 2000).when(yy >= pivot, yy + 1900)
+    yy = _digits(F.regexp_extract(c, SHORT_DATE_PATTERN, 3))
+    # Branch-free, so the extraction is computed once per row.
+    return yy + 1900 + (yy < pivot).cast("int") * 100
 
 
 def year_from_truncated(c, low: int = TRUNCATED_LOW, high: int = TRUNCATED_HIGH) -> Column:
@@ -142,7 +177,7 @@ def parse_grouped_int(c, token: str = PLACEHOLDER) -> Column:
     beyond the 32-bit range, exponents, ``.5`` and words give NULL.
     """
     s = _ungrouped(_as_col(c), token)
-    return F.regexp_extract(s, INTEGER_PART_PATTERN, 1).try_cast("int")
+    return F.nullif(F.regexp_extract(s, INTEGER_PART_PATTERN, 1), F.lit("")).try_cast("int")
 
 
 def parse_unsigned_decimal(c) -> Column:
