@@ -38,7 +38,12 @@ HEADER_SCHEMA = "file string, header array<string>"
 HEADER_PROBE_BYTES = 64 * 1024
 
 
-def csv_options(encoding: str = ENCODING, escape: str = '"') -> dict:
+# Row end of the landed files.  Naming it explicitly also keeps line breaks
+# inside quoted fields exactly as written (CRLF stays CRLF).
+LINE_END = "\r\n"
+
+
+def csv_options(encoding: str = ENCODING, escape: str = '"', line_end: str = LINE_END) -> dict:
     """Reader options for the landed files.
 
     ``escape='"'`` reads a doubled quote inside quotes as one quote; Spark's
@@ -47,6 +52,7 @@ def csv_options(encoding: str = ENCODING, escape: str = '"') -> dict:
     return {
         "multiLine": "true",
         "encoding": encoding,
+        "lineSep": line_end,
         "quote": '"',
         "escape": escape,
         "mode": "PERMISSIVE",

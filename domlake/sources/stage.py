@@ -13,17 +13,22 @@ from pyspark.sql import functions as F
 
 from domlake.schema import CLEAN_SCHEMA, REGISTER_COLUMNS
 
-# Options shared by the writer and the reader.  A NULL is an empty unquoted
-# field and an empty string a quoted "", so the two stay apart; quotes
-# inside text are doubled.
+# Options shared by the writer and the reader: rows end with a line feed,
+# quotes inside text are doubled.  The writer puts NULL as an empty unquoted
+# field and an empty string as a quoted "".
 STAGE_OPTIONS = {
     "header": "true",
     "encoding": "UTF-8",
+    "lineSep": "\n",
     "quote": '"',
     "escape": '"',
-    "nullValue": "",
 }
 
+# What the reader calls an empty unquoted field.  Spark compares every value
+# with the reader's null marker, so it must be a text the writer never
+# writes: a lone NUL character.  A quoted "" then reads as the empty string.
+NULL_MARKER = "\u0000"
+
 
 def day_key(run_date) -> str:
     """``yyyyMMdd`` for a date or an ISO date text."""
@@ -49,9 +54,10 @@ def write_stage(df: DataFrame, root: str, run_date, single_file: bool = False) -
     (
         out.write.mode("overwrite")
         .options(**STAGE_OPTIONS)
+        .option("nullValue", "")
+        .option("emptyValue", '""')
         .option("ignoreLeadingWhiteSpace", "false")
         .option("ignoreTrailingWhiteSpace", "false")
-        .option("emptyValue", '""')
         .csv(path)
     )
     return path
@@ -69,6 +75,7 @@ def read_stage(spark: SparkSession, paths) -> DataFrame:
         .options(**STAGE_OPTIONS)
         .option("multiLine", "true")
         .option("enforceSchema", "false")
+        .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")
         .csv(paths)
     )
