@@ -7,7 +7,6 @@ every other day is kept.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from domlake.schema import MART_COLUMNS, MART_SCHEMA
 from domlake.sources.files import exists

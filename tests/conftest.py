@@ -8,11 +8,6 @@ REPO = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 os.environ["PYTHONPATH"] = os.pathsep.join(p for p in (REPO, os.environ.get("PYTHONPATH")) if p)
 
 
-def data_dir(name: str) -> str:
-    """A test table folder (sf0.001, sf0.01, sf0.1 or odd) under TEST_DATA_DIR."""
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
-
 @pytest.fixture(scope="session")
 def spark():
     from pyspark.sql import SparkSession

@@ -8,7 +8,7 @@ import pytest
 
 from domlake.plans import report_jobs
 
-from conftest import data_dir
+from compare import data_dir
 
 
 def plan(df):

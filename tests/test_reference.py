@@ -5,8 +5,7 @@ import pytest
 from domlake.plans import ingest_jobs, load_jobs, quality_jobs, report_jobs, scalar_jobs
 from domlake.plans.reference import reference_names, reference_sql
 
-from compare import assert_same_rows, duck_rows
-from conftest import data_dir
+from compare import assert_same_rows, data_dir, duck_rows
 
 MODULES = (report_jobs, scalar_jobs, quality_jobs, ingest_jobs, load_jobs)
 STREAMING = {"region_counts_stream", "current_houses_stream"}
