@@ -1,18 +1,27 @@
 """A one-row-per-building current table fed by landed snapshot rows as a stream.
 
+Stored state, all Parquet under one folder:
+
+- ``rows``: distinct accepted register rows with their load and day,
+  partitioned by house bucket and batch id;
+- ``files``: a narrow index (file, load, house), partitioned by file bucket
+  and batch id, and ``loads``: one row per landed load;
+- ``current`` and ``conflicts``: the results, partitioned by house bucket.
+
 Per micro-batch:
 
-1. the batch's rows are cleaned, fitted to the mart, rejected rows dropped,
-   and their distinct rows stored under the batch's id (a replayed batch
-   overwrites its own rows, so nothing is applied twice);
-2. the affected houses are those with any stored row from a file the batch
-   touched (a reload can take a house away from its file);
-3. for those houses only, the rows of each file's latest load are reduced to
-   the row of the greatest snapshot day, exact repeats collapsing; a house
-   whose deciding day holds differing rows becomes a conflict;
-4. the current table is stored in hash buckets of house_id, and only the
-   buckets holding affected houses are rewritten (dynamic partition
-   overwrite), after a reliable checkpoint cuts the read-before-write.
+1. the batch's rows are cleaned, fitted to the mart (rejected rows
+   dropped) and written under the batch's id, so a batch replayed after a
+   failure overwrites exactly its own output;
+2. the affected houses are those the index lists for any file the batch
+   touched (a reload can take a house away from its file); only the touched
+   file buckets are read;
+3. for the affected houses' buckets only, the rows of each file's latest load
+   are reduced to the row of the greatest snapshot day, exact repeats
+   collapsing; a house whose deciding day holds differing rows is a conflict;
+4. only those buckets of ``current`` and ``conflicts`` are rewritten
+   (dynamic partition overwrite), after a reliable checkpoint cuts the
+   read-before-write.
 
 A late file with an older day cannot win over a newer day, houses missing
 from later days keep their last row, and the result is the same in any
@@ -21,19 +30,57 @@ arrival order, because every decision is made from the stored rows.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from domlake.operators.cleaning import clean, split_conformed
 from domlake.operators.joins import join_small
 from domlake.plans.current import CURRENT_COLUMNS, latest_rows
-from domlake.schema import REGISTER_COLUMNS
+from domlake.schema import CLEAN_SCHEMA, REGISTER_COLUMNS
 from domlake.sources.files import exists
 
-BUCKETS = 64
+# Hash buckets of house_id (current table, stored rows) and of source_file
+# (file index).  A batch rewrites only the buckets it touches; size this so a
+# bucket holds a few hundred megabytes at the register's full size.
+BUCKETS = 16
 LOAD_KEYS = ["source_file", "loaded_at"]
 
-
-def bucket_of(col: str = "house_id", buckets: int = BUCKETS):
+CURRENT_STORED = T.StructType(
+    CLEAN_SCHEMA.fields + [T.StructField("as_of_date", T.DateType()), T.StructField("hb", T.IntegerType())]
+)
+ROWS_STORED = T.StructType(
+    CLEAN_SCHEMA.fields
+    + [
+        T.StructField("snapshot_date", T.DateType()),
+        T.StructField("source_file", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("hb", T.IntegerType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+FILES_STORED = T.StructType(
+    [
+        T.StructField("source_file", T.StringType()),
+        T.StructField("loaded_at", T.TimestampType()),
+        T.StructField("house_id", T.LongType()),
+        T.StructField("fb", T.IntegerType()),
+        T.StructField("batch_id", T.LongType()),
+    ]
+)
+LOADS_STORED = T.StructType(
+    [T.StructField("source_file", T.StringType()), T.StructField("loaded_at", T.TimestampType()), T.StructField("batch_id", T.LongType())]
+)
+CONFLICTS_STORED = T.StructType(
+    [
+        T.StructField("house_id", T.LongType()),
+        T.StructField("as_of_date", T.DateType()),
+        T.StructField("n_versions", T.LongType()),
+        T.StructField("hb", T.IntegerType()),
+    ]
+)
+
+
+def bucket_of(col: str, buckets: int = BUCKETS):
     return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
 
@@ -47,37 +94,57 @@ def _write_dynamic(df: DataFrame, path: str, *parts: str) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
 
 
+def _in_buckets(df: DataFrame, col: str, buckets) -> DataFrame:
+    return df.where(F.col(col).isin(buckets))
+
+
 def _batch_writer(state: str, buckets: int):
-    rows_path, current_path, conflicts_path = f"{state}/rows", f"{state}/current", f"{state}/conflicts"
+    rows_path, files_path, loads_path = f"{state}/rows", f"{state}/files", f"{state}/loads"
+    current_path, conflicts_path = f"{state}/current", f"{state}/conflicts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        new = accepted_rows(batch).withColumn("batch_id", F.lit(batch_id))
-        _write_dynamic(new, rows_path, "batch_id")
-        stored = spark.read.parquet(rows_path).drop("batch_id")
-        touched = spark.read.parquet(rows_path).where(F.col("batch_id") == batch_id).select("source_file").distinct()
-        affected = join_small(stored, touched, "source_file", "left_semi").select("house_id").distinct()
-        affected = affected.withColumn("bucket", bucket_of("house_id", buckets)).checkpoint()
-        hot = sorted(r.bucket for r in affected.select("bucket").distinct().collect())
-        if not hot:
+        new = accepted_rows(batch).withColumn("hb", bucket_of("house_id", buckets)).withColumn("batch_id", F.lit(batch_id))
+        new = new.checkpoint()
+        _write_dynamic(new, rows_path, "hb", "batch_id")
+        index = new.select(*LOAD_KEYS, "house_id").distinct().withColumn("fb", bucket_of("source_file", buckets))
+        _write_dynamic(index.withColumn("batch_id", F.lit(batch_id)), files_path, "fb", "batch_id")
+        _write_dynamic(index.select(*LOAD_KEYS).distinct().withColumn("batch_id", F.lit(batch_id)), loads_path, "batch_id")
+
+        touched = index.select("source_file", "fb").distinct()
+        touched_fb = sorted({r.fb for r in touched.select("fb").distinct().collect()})
+        if not touched_fb:
             return
-        latest = stored.groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
-        live = join_small(stored, latest, LOAD_KEYS, "left_semi").join(affected.select("house_id"), "house_id", "left_semi")
+        files = _in_buckets(spark.read.schema(FILES_STORED).parquet(files_path), "fb", touched_fb)
+        affected = (
+            join_small(files, touched.select("source_file"), "source_file", "left_semi")
+            .select("house_id")
+            .distinct()
+            .withColumn("hb", bucket_of("house_id", buckets))
+            .checkpoint()
+        )
+        hot = sorted({r.hb for r in affected.select("hb").distinct().collect()})
+
+        latest = spark.read.schema(LOADS_STORED).parquet(loads_path).groupBy("source_file").agg(F.max("loaded_at").alias("loaded_at"))
+        rows = _in_buckets(spark.read.schema(ROWS_STORED).parquet(rows_path), "hb", hot).drop("batch_id", "hb")
+        live = join_small(rows, latest, LOAD_KEYS, "left_semi").join(affected.select("house_id"), "house_id", "left_semi")
         fresh, fresh_conflicts = latest_rows(live, "snapshot_date")
 
-        if exists(current_path):
-            old = spark.read.parquet(current_path).where(F.col("bucket").isin(hot))
-            old = old.join(affected.select("house_id"), "house_id", "left_anti").select(*CURRENT_COLUMNS)
-        else:
-            old = fresh.limit(0)
-        merged = old.unionByName(fresh).withColumn("bucket", bucket_of("house_id", buckets)).checkpoint()
-        _write_dynamic(merged, current_path, "bucket")
+        # One marker row (NULL house_id) per rewritten bucket, so a bucket that
+        # ends up empty is still replaced; readers drop the markers.
+        markers = spark.createDataFrame([(b,) for b in hot], "hb int")
+
+        def merged(path, new_part, schema):
+            cols = [f.name for f in schema.fields]
+            out = new_part.withColumn("hb", bucket_of("house_id", buckets))
+            if exists(path):
+                old = _in_buckets(spark.read.schema(schema).parquet(path), "hb", hot).where(F.col("house_id").isNotNull())
+                out = old.join(affected.select("house_id"), "house_id", "left_anti").unionByName(out.select(*cols))
+            out = out.select(*cols).unionByName(markers, allowMissingColumns=True)
+            return out.checkpoint()
 
-        if exists(conflicts_path):
-            kept = spark.read.parquet(conflicts_path).join(affected.select("house_id"), "house_id", "left_anti")
-        else:
-            kept = fresh_conflicts.limit(0)
-        kept.unionByName(fresh_conflicts).checkpoint().write.mode("overwrite").parquet(conflicts_path)
+        _write_dynamic(merged(current_path, fresh, CURRENT_STORED), current_path, "hb")
+        _write_dynamic(merged(conflicts_path, fresh_conflicts, CONFLICTS_STORED), conflicts_path, "hb")
 
     return write
 
@@ -97,4 +164,11 @@ def start(rows: DataFrame, state: str, checkpoint: str, available_now: bool = Tr
 
 def read_current(spark, state: str) -> DataFrame:
     """The current table: one row per accepted house."""
-    return spark.read.parquet(f"{state}/current").select(*CURRENT_COLUMNS)
+    stored = spark.read.schema(CURRENT_STORED).parquet(f"{state}/current")
+    return stored.where(F.col("house_id").isNotNull()).select(*CURRENT_COLUMNS)
+
+
+def read_conflicts(spark, state: str) -> DataFrame:
+    """Houses left out of the current table because their deciding day disagrees."""
+    stored = spark.read.schema(CONFLICTS_STORED).parquet(f"{state}/conflicts")
+    return stored.where(F.col("house_id").isNotNull()).drop("hb")
