@@ -7,6 +7,7 @@ many rows a group holds.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from domlake.operators.joins import BROADCAST_MAX_ROWS
 from domlake.operators.reports import DAY
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
@@ -20,9 +21,41 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 10_000
 
 
-def approx_distinct(df: DataFrame, col: str = "house_id", key: str = "region", by=DAY, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Approximate distinct non-NULL values of ``col`` per group; exact groups."""
-    return df.groupBy(*by, key).agg(F.approx_count_distinct(col, rsd).cast("bigint").alias("n_houses"))
+# Below this estimate a group is counted exactly: HyperLogLog++ can be off by
+# one or two on a handful of values, which is more than 5% of a small count.
+EXACT_BELOW = 10_000
+
+
+def approx_distinct(
+    df: DataFrame,
+    col: str = "house_id",
+    key: str = "region",
+    by=DAY,
+    rsd: float = DISTINCT_RSD,
+    exact_below: int = EXACT_BELOW,
+) -> DataFrame:
+    """Distinct non-NULL values of ``col`` per group, within a few percent.
+
+    One pass builds a HyperLogLog++ sketch per group.  Groups whose estimate
+    is under ``exact_below`` are then counted exactly: only their distinct
+    (group, value) pairs are shuffled, found with a broadcast semi join on
+    the small-group keys (NULL keys match NULL).  Large groups keep the
+    sketch, whose error at 1% relative standard deviation stays far inside 5%.
+    """
+    keys = [*by, key]
+    # One row per group; checkpointed (reliably) so the scan runs once for both uses.
+    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).cast("bigint").alias("n_houses")).checkpoint()
+    small = est.where(F.col("n_houses") < exact_below).select(*keys)
+    rows = df.select(*keys, col).alias("r")
+    cond = [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
+    side = small.alias("s")
+    side = F.broadcast(side) if small.count() <= BROADCAST_MAX_ROWS else side
+    exact = (
+        rows.join(side, cond, "left_semi")
+        .groupBy(*keys)
+        .agg(F.countDistinct(col).alias("n_houses"))
+    )
+    return est.where(F.col("n_houses") >= exact_below).unionByName(exact)
 
 
 def approx_quantiles(df: DataFrame, col: str = "maintenance_year", by=DAY, qs=QUANTILES, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

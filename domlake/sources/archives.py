@@ -58,6 +58,27 @@ def _first_members(batches):
         yield pd.DataFrame(out, columns=["archive_path", "member", "content"])
 
 
+def read_inbox(spark, path: str) -> DataFrame:
+    """ZIP files stored under ``path`` (``.../yyyyMMdd/<name>.zip``) in the archive layout.
+
+    The snapshot day comes from the dated folder, the arrival time from the
+    file's modification time.
+    """
+    files = (
+        spark.read.format("binaryFile")
+        .option("pathGlobFilter", "*.zip")
+        .option("recursiveFileLookup", "true")
+        .load(path)
+    )
+    day = F.regexp_extract(F.col("path"), r"/([0-9]{8})/[^/]+$", 1)
+    return files.select(
+        F.col("path").alias("archive_path"),
+        F.to_date(day, "yyyyMMdd").alias("snapshot_date"),
+        F.col("modificationTime").alias("received_at"),
+        "content",
+    )
+
+
 def directory(archives: DataFrame) -> DataFrame:
     """Per archive: members, first member name and size, or why it cannot be used."""
     facts = archives.select("archive_path", "content").mapInPandas(_directory, DIRECTORY_SCHEMA)
