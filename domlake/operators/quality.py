@@ -144,25 +144,27 @@ def _day_steps(days: DataFrame) -> DataFrame:
 def snapshot_changes(live: DataFrame) -> DataFrame:
     """Houses added, removed or changed between each day and the previous one.
 
-    A house's rows on a day form a set of distinct register rows.  Each
-    version seen on the previous day is carried forward to the next day, then
-    per (day, house) three counts decide: versions now, versions before, and
-    versions in both.  Equal sets give no row.  Only aggregations and a
-    small day table are used, however many versions a house has.
+    A house's rows on a day form a set of distinct register rows.  Every row
+    is also carried forward to the next day present (a broadcast join with
+    the small day table); one aggregation over (day, row) then marks each
+    version as seen now, seen the day before, or both, collapsing repeats
+    map-side.  Per (day, house), three counts decide: versions now, versions
+    before and versions in both; equal sets give no row.  Whole rows are
+    shuffled once, and no group is ever collected.
     """
-    rows = live.where(F.col("house_id").isNotNull())
-    versions = rows.select("snapshot_date", *REGISTER_COLUMNS).distinct()
-    steps = _day_steps(versions.select("snapshot_date").distinct())
+    rows = live.where(F.col("house_id").isNotNull()).select("snapshot_date", *REGISTER_COLUMNS)
+    steps = _day_steps(rows.select("snapshot_date").distinct())
     nxt = steps.where(F.col("prev_date").isNotNull()).select(F.col("prev_date").alias("snapshot_date"), F.col("snapshot_date").alias("_next"))
-    cur = versions.withColumn("_cur", F.lit(1)).withColumn("_prev", F.lit(0))
+    cur = rows.withColumn("_cur", F.lit(1)).withColumn("_prev", F.lit(0))
     carried = (
-        join_small(versions, nxt, "snapshot_date")
+        join_small(rows, nxt, "snapshot_date")
         .select(F.col("_next").alias("snapshot_date"), *REGISTER_COLUMNS)
         .withColumn("_cur", F.lit(0))
         .withColumn("_prev", F.lit(1))
     )
-    both = cur.unionByName(carried)
-    per_version = both.groupBy("snapshot_date", *REGISTER_COLUMNS).agg(F.max("_cur").alias("c"), F.max("_prev").alias("p"))
+    per_version = cur.unionByName(carried).groupBy("snapshot_date", *REGISTER_COLUMNS).agg(
+        F.max("_cur").alias("c"), F.max("_prev").alias("p")
+    )
     per_house = per_version.groupBy("snapshot_date", "house_id").agg(
         F.sum("c").alias("n_cur"), F.sum("p").alias("n_prev"), F.sum(F.col("c") * F.col("p")).alias("n_both")
     )

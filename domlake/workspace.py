@@ -6,14 +6,22 @@ need a folder every executor can reach.  The cluster names one in
 never overwrite each other's files and nothing machine-local is used.
 """
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder configured as ``spark.checkpoint.dir``."""
+    """The shared folder configured as ``spark.checkpoint.dir``.
+
+    In local mode, where the driver is the only machine, an unset folder is
+    replaced by a fresh temporary one; on a cluster it must be configured.
+    """
     d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if not d and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+        d = spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set: configure a folder all executors share")
     return d.rstrip("/")
