@@ -1,3 +1,3 @@
 SELECT house_id, latitude, longitude, maintenance_year, square, population, region, locality_name,
-       address, full_address, communal_service_id, description, snapshot_date, source_file, loaded_at
+       address, full_address, communal_service_id, description, snapshot_date, source_file, CAST(loaded_at AS TIMESTAMP) AS loaded_at
 FROM cleaned_all
