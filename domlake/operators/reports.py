@@ -200,3 +200,21 @@ def top_distinct_buildings(mart: DataFrame, n: int = 25, area: float = 60) -> Da
     order = [*by_area_desc(), F.col("house_id").asc()]
     top = best.where(area_above("square", area)).orderBy(*order).limit(n)
     return ranked(top, order).select("rank", "house_id", "address", "square")
+
+
+def region_trend(mart: DataFrame, key: str = "region", col: str = "maintenance_year") -> DataFrame:
+    """Per mart run_date and region: rows, distinct houses and mean construction year."""
+    return mart.groupBy("run_date", key).agg(
+        F.count("*").alias("n_rows"),
+        F.countDistinct("house_id").alias("n_houses"),
+        rounded_mean(col).alias("mean_year"),
+    )
+
+
+def residents_by_region(df: DataFrame, by=DAY, key: str = "region", col: str = "population") -> DataFrame:
+    """Per group and region: rows with a resident count, their total and mean (half up, 2 places)."""
+    return df.groupBy(*_keys(by, key)).agg(
+        F.count(col).alias("n_with_population"),
+        F.sum(F.col(col).cast("bigint")).alias("total_population"),
+        rounded_mean(col).alias("mean_population"),
+    )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domlake.operators import reports, sketches
-from domlake.operators.cleaning import clean, larger_than, require
+from domlake.operators.cleaning import clean, conform, larger_than, require
 from domlake.plans.tables import live_cleaned, mart, snapshots
 
 
@@ -118,3 +118,13 @@ def top_buildings_latest(spark: SparkSession, tables: str) -> DataFrame:
     m = mart(spark, tables)
     latest = m.agg(F.max("run_date")).first()[0]
     return reports.top_distinct_buildings(m.where(F.col("run_date") == F.lit(latest)))
+
+
+def mart_region_trend(spark: SparkSession, tables: str) -> DataFrame:
+    """Per mart run_date and region: rows, distinct houses and mean construction year."""
+    return reports.region_trend(mart(spark, tables))
+
+
+def region_population(spark: SparkSession, tables: str) -> DataFrame:
+    """Residents per day and region, counted on values the mart accepts (0-65,535)."""
+    return reports.residents_by_region(conform(live_cleaned(spark, tables)))
