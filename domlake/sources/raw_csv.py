@@ -30,7 +30,10 @@ from domlake.schema import RAW_SCHEMA, REGISTER_COLUMNS
 from domlake.sources.files import resolve
 
 ENCODING = "UTF-16"
-WIDTH = len(REGISTER_COLUMNS)
+# Fields read by position from every line.  Wider than the twelve register
+# columns, so a header with extra columns still finds every register column;
+# fields beyond the header's own width are ignored.
+WIDTH = 32
 POSITIONAL = [f"_c{i}" for i in range(WIDTH)]
 HEADER_SCHEMA = "file string, header array<string>"
 

@@ -134,3 +134,13 @@ def test_stage_round_trip_and_overwrite(spark, folder):
     assert sorted(map(norm, back), key=str) == sorted(map(norm, df.collect()), key=str)
     write_stage(df.limit(1), folder, "2026-12-08")
     assert read_stage(spark, path).count() == 1
+
+
+def test_header_with_extra_columns(spark, folder):
+    cols = ["note", *REGISTER_COLUMNS[:6], "extra", *REGISTER_COLUMNS[6:]]
+    line = ["n", "8", "1", "2", "1975", "50", "3", "x", "R", "L", "A", "F", "7", "D"]
+    write(folder, "e.csv", utf16("\r\n".join([",".join(cols), ",".join(line)]) + "\r\n", "le"))
+    (r,) = read_raw(spark, f"{folder}/raw").collect()
+    assert (r.house_id, r.population, r.region, r.description) == (8, "3", "R", "D")
+    types = {x.name: x.type for x in describe_schema(spark, f"{folder}/raw").collect()}
+    assert types["note"] == "string" and types["extra"] == "string" and types["house_id"] == "int"
