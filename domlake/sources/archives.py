@@ -165,7 +165,10 @@ def land_raw(archives: DataFrame, root: str):
     Returns ``(plan, manifest)``: the per-archive plan (see
     ``landing_plan``) and one row per written path with its size.
     """
-    plan = landing_plan(archives)
+    # The plan is metadata only (one small row per archive); checkpointing it
+    # means the archives' bytes are opened for their directories once, not
+    # once for the writes and again for the returned plan.
+    plan = landing_plan(archives).checkpoint()
     winners = plan.where("wins").select("archive_path", "raw_path")
     to_write = join_small(archives.select("archive_path", "content"), winners, "archive_path")
     manifest = to_write.mapInPandas(_writer(root), LANDED_SCHEMA)

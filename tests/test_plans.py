@@ -56,3 +56,9 @@ def test_extremes_use_one_aggregation_without_join(spark, tables):
     assert "SortMergeJoin" not in text
     assert len(re.findall(r"Exchange\n.*hashpartitioning\(snapshot_date", text)) <= 1
     assert text.count("HashAggregate") + text.count("SortAggregate") + text.count("ObjectHashAggregate") >= 2
+
+
+def test_median_is_exact(spark, tables):
+    text = plan(report_jobs.year_median(spark, tables))
+    assert "median(" in text or "percentile(" in text
+    assert "approx_percentile" not in text and "percentile_approx" not in text
