@@ -42,14 +42,18 @@ def load_duplicates(snapshots: DataFrame) -> DataFrame:
 
 
 def duplicate_house_ids(live: DataFrame) -> DataFrame:
-    """Houses with more than one live row on a day: rows and distinct rows among them."""
+    """Houses with more than one live row on a day: rows and distinct rows among them.
+
+    Rows are first counted per (day, house) on the two key columns alone;
+    only the rows of houses seen more than once are then grouped by their
+    whole content, so the wide shuffle covers the duplicates, not the table.
+    """
     keys = ["snapshot_date", "house_id"]
-    v = _versions(live.where(F.col("house_id").isNotNull()), keys)
-    return (
-        v.groupBy(*keys)
-        .agg(F.sum("_n").alias("n_rows"), F.count("*").alias("n_distinct"))
-        .where(F.col("n_rows") > 1)
-    )
+    rows = live.where(F.col("house_id").isNotNull())
+    repeated = rows.groupBy(*keys).agg(F.count("*").alias("n_rows")).where(F.col("n_rows") > 1)
+    candidates = join_small(rows, repeated.select(*keys), keys, "left_semi")
+    n_distinct = _versions(candidates, keys).groupBy(*keys).agg(F.count("*").alias("n_distinct"))
+    return repeated.join(n_distinct, keys)
 
 
 def mart_day_counts(mart: DataFrame) -> DataFrame:
