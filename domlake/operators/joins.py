@@ -19,3 +19,15 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_row
     if small.count() <= max_rows:
         return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
+
+
+def semi_join_small(big: DataFrame, small: DataFrame, keys, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Rows of ``big`` whose ``keys`` occur in ``small``, NULL matching NULL.
+
+    Like ``join_small``, the key table is broadcast only when its counted
+    size allows; otherwise Spark plans a shuffle join.
+    """
+    side = small.select(*keys).alias("_s")
+    cond = [F.col(f"_b.{k}").eqNullSafe(F.col(f"_s.{k}")) for k in keys]
+    side = F.broadcast(side) if small.count() <= max_rows else side
+    return big.alias("_b").join(side, cond, "left_semi")

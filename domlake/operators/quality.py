@@ -16,7 +16,7 @@ from domlake.functions.cleaning import (
     year_rule,
 )
 from domlake.operators.cleaning import clean
-from domlake.operators.joins import join_small
+from domlake.operators.joins import join_small, semi_join_small
 from domlake.schema import CLEANED_TEXT_COLUMNS, MART_COLUMNS, REGISTER_COLUMNS
 
 
@@ -27,17 +27,27 @@ def _versions(df: DataFrame, keys, row_cols=REGISTER_COLUMNS, extra_aggs=()) ->
 
 
 def load_duplicates(snapshots: DataFrame) -> DataFrame:
-    """Per landed load (source_file, loaded_at): rows, distinct rows and exact repeats."""
+    """Per landed load (source_file, loaded_at): rows, distinct rows and exact repeats.
+
+    Exact repeats share their house_id, so rows are first counted per
+    (load, house_id) on narrow columns; a row whose key occurs once is
+    distinct by itself.  Only rows of repeated keys (NULL ids included) are
+    grouped by their whole content.
+    """
     loads = ["source_file", "loaded_at"]
-    v = _versions(snapshots, loads, extra_aggs=[F.min("snapshot_date").alias("_d")])
+    keys = [*loads, "house_id"]
+    keyed = snapshots.groupBy(*keys).agg(F.count("*").alias("_n"), F.min("snapshot_date").alias("_d"))
+    per_load = keyed.groupBy(*loads).agg(
+        F.min("_d").alias("snapshot_date"),
+        F.sum("_n").alias("n_rows"),
+        F.count_if(F.col("_n") == 1).alias("_single"),
+    )
+    candidates = semi_join_small(snapshots, keyed.where(F.col("_n") > 1), keys)
+    repeated = _versions(candidates, loads).groupBy(*loads).agg(F.count("*").alias("_multi"))
     return (
-        v.groupBy(*loads)
-        .agg(
-            F.min("_d").alias("snapshot_date"),
-            F.sum("_n").alias("n_rows"),
-            F.count("*").alias("n_distinct"),
-        )
-        .withColumn("n_repeated", F.col("n_rows") - F.col("n_distinct"))
+        per_load.join(repeated, loads, "left")
+        .withColumn("n_distinct", F.col("_single") + F.coalesce(F.col("_multi"), F.lit(0)))
+        .select(*loads, "snapshot_date", "n_rows", "n_distinct", (F.col("n_rows") - F.col("n_distinct")).alias("n_repeated"))
     )
 
 

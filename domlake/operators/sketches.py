@@ -7,7 +7,7 @@ many rows a group holds.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domlake.operators.joins import BROADCAST_MAX_ROWS
+from domlake.operators.joins import semi_join_small
 from domlake.operators.reports import DAY
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
@@ -45,13 +45,9 @@ def approx_distinct(
     keys = [*by, key]
     # One row per group; checkpointed (reliably) so the scan runs once for both uses.
     est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).cast("bigint").alias("n_houses")).checkpoint()
-    small = est.where(F.col("n_houses") < exact_below).select(*keys)
-    rows = df.select(*keys, col).alias("r")
-    cond = [F.col(f"r.{k}").eqNullSafe(F.col(f"s.{k}")) for k in keys]
-    side = small.alias("s")
-    side = F.broadcast(side) if small.count() <= BROADCAST_MAX_ROWS else side
+    small = est.where(F.col("n_houses") < exact_below)
     exact = (
-        rows.join(side, cond, "left_semi")
+        semi_join_small(df.select(*keys, col), small, keys)
         .groupBy(*keys)
         .agg(F.countDistinct(col).alias("n_houses"))
     )
