@@ -1,10 +1,12 @@
 """Data-quality reports on landed rows and on the mart.
 
-Distinct-row counts are done in two aggregation steps: first group by the
-whole row (map-side combine collapses exact repeats where they are), then
-count versions per key over the narrow result.  Nothing collects a group of
-rows into an array, so a key holding a third of all rows still splits across
-tasks in the first step.
+Distinct-row counts are done in aggregation steps: where exact repeats must
+share a narrow key (a load and house, a day and house), rows are counted per
+key first and only rows of repeated keys are grouped by their whole content;
+otherwise rows are grouped by their whole content directly (map-side combine
+collapses repeats where they are), then versions are counted per key over
+the narrow result.  Nothing collects a group of rows into an array, so a key
+holding a third of all rows still splits across tasks.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -67,16 +69,24 @@ def duplicate_house_ids(live: DataFrame) -> DataFrame:
 
 
 def mart_day_counts(mart: DataFrame) -> DataFrame:
-    """Per run_date: rows, distinct houses and repeated whole rows."""
-    v = _versions(mart, ["run_date"], row_cols=MART_COLUMNS)
-    return (
-        v.groupBy("run_date")
-        .agg(
-            F.sum("_n").alias("n_rows"),
-            F.countDistinct("house_id").alias("n_houses"),
-            F.count("*").alias("_distinct"),
-        )
-        .select("run_date", "n_rows", "n_houses", (F.col("n_rows") - F.col("_distinct")).alias("n_repeated"))
+    """Per run_date: rows, distinct houses and repeated whole rows.
+
+    A house appears once per run_date unless an append was repeated, so
+    rows are counted per (run_date, house_id) first; only rows of repeated
+    keys are grouped by their whole content (NaN equal to NaN).
+    """
+    keys = ["run_date", "house_id"]
+    keyed = mart.groupBy(*keys).agg(F.count("*").alias("_n"))
+    per_day = keyed.groupBy("run_date").agg(
+        F.sum("_n").alias("n_rows"),
+        F.count("house_id").alias("n_houses"),
+        F.count_if(F.col("_n") == 1).alias("_single"),
+    )
+    candidates = semi_join_small(mart, keyed.where(F.col("_n") > 1), keys)
+    repeated = _versions(candidates, ["run_date"], row_cols=MART_COLUMNS).groupBy("run_date").agg(F.count("*").alias("_multi"))
+    n_distinct = F.col("_single") + F.coalesce(F.col("_multi"), F.lit(0))
+    return per_day.join(repeated, "run_date", "left").select(
+        "run_date", "n_rows", "n_houses", (F.col("n_rows") - n_distinct).alias("n_repeated")
     )
 
 
