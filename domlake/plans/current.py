@@ -1,9 +1,9 @@
 """A one-row-per-building current table, merged from snapshot days.
 
-Deduplication is done with aggregations only: per (house, day) the distinct
-rows are counted and, when there is exactly one, kept; per house the entry
-of the greatest day wins.  No window collects a house's rows, so a house
-with very many rows or versions still spreads over tasks.
+Deduplication is done with aggregations only: per (house, day) the least
+and greatest row decide whether the day's rows agree, and per house the
+entry of the greatest day wins.  Both merge map-side, so no window collects
+a house's rows and a house with very many rows still spreads over tasks.
 """
 
 from pyspark.sql import DataFrame
@@ -18,17 +18,21 @@ CURRENT_COLUMNS = REGISTER_COLUMNS + ["as_of_date"]
 def latest_rows(rows: DataFrame, day: str):
     """Per house, its row of the greatest ``day``; ``(ok, conflicts)``.
 
-    Exact repeats collapse.  A house whose greatest day holds differing rows
-    goes to ``conflicts`` (house_id, as_of_date, n_versions) instead.
+    One aggregation per (house, day) keeps the least and the greatest row
+    (struct order, NULL equal to NULL, NaN equal to NaN): when they are
+    equal all of that day's rows are exact repeats of one row.  A house whose
+    greatest day holds differing rows goes to ``conflicts`` (house_id,
+    as_of_date, n_rows) instead.
     """
-    versions = rows.select("house_id", day, *ROW).distinct()
-    per_day = versions.groupBy("house_id", day).agg(
-        F.count("*").alias("n_versions"), F.min(F.struct(*ROW)).alias("row")
+    row = F.struct(*ROW)
+    per_day = rows.groupBy("house_id", day).agg(
+        F.count("*").alias("n_rows"), F.min(row).alias("lo"), F.max(row).alias("hi")
     )
-    best = per_day.groupBy("house_id").agg(F.max(F.struct(day, "n_versions", "row")).alias("b"))
-    flat = best.select("house_id", F.col(f"b.{day}").alias("as_of_date"), "b.n_versions", "b.row")
-    ok = flat.where(F.col("n_versions") == 1).select("house_id", "row.*", "as_of_date").select(*CURRENT_COLUMNS)
-    conflicts = flat.where(F.col("n_versions") > 1).select("house_id", "as_of_date", "n_versions")
+    per_day = per_day.select("house_id", day, "n_rows", (F.col("lo") != F.col("hi")).alias("differ"), F.col("lo").alias("row"))
+    best = per_day.groupBy("house_id").agg(F.max(F.struct(day, "differ", "n_rows", "row")).alias("b"))
+    flat = best.select("house_id", F.col(f"b.{day}").alias("as_of_date"), "b.differ", "b.n_rows", "b.row")
+    ok = flat.where(~F.col("differ")).select("house_id", "row.*", "as_of_date").select(*CURRENT_COLUMNS)
+    conflicts = flat.where(F.col("differ")).select("house_id", "as_of_date", F.col("n_rows").cast("bigint").alias("n_rows"))
     return ok, conflicts
 
 

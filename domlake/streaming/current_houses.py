@@ -74,7 +74,7 @@ CONFLICTS_STORED = T.StructType(
     [
         T.StructField("house_id", T.LongType()),
         T.StructField("as_of_date", T.DateType()),
-        T.StructField("n_versions", T.LongType()),
+        T.StructField("n_rows", T.LongType()),
         T.StructField("hb", T.IntegerType()),
     ]
 )
