@@ -1,6 +1,6 @@
 """Row-level operators: live rows, cleaning, filters and fitting to the mart."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from domlake.functions.cleaning import (
@@ -72,7 +72,8 @@ def larger_than(df: DataFrame, area: float = 60, col: str = "square") -> DataFra
     return df.where(area_above(col, area))
 
 
-def all_null(cols) -> "F.Column":
+def all_null(cols) -> Column:
+    """True when every named column is NULL."""
     cond = F.lit(True)
     for c in cols:
         cond = cond & F.col(c).isNull()

@@ -6,7 +6,7 @@ built-in aggregations with map-side partial aggregation: no report collects a
 group into one task, so a region holding a large share of rows is harmless.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from domlake.functions.cleaning import decade
@@ -25,7 +25,7 @@ def count_empty_rows(df: DataFrame, by=DAY) -> DataFrame:
     return df.groupBy(*by).agg(F.count_if(all_null(REGISTER_COLUMNS)).cast("bigint").alias("empty_rows"))
 
 
-def rounded_mean(col: str) -> "F.Column":
+def rounded_mean(col: str) -> Column:
     """Mean of an integer column, rounded half up to 2 decimals from the exact quotient.
 
     The rounding is done in integers, ``(200*sum + n) div (2*n) / 100``, so no
@@ -34,7 +34,7 @@ def rounded_mean(col: str) -> "F.Column":
     return F.expr(f"(200 * sum(cast({col} as bigint)) + count({col})) div nullif(2 * count({col}), 0)") / F.lit(100.0)
 
 
-def exact_median(col: str) -> "F.Column":
+def exact_median(col: str) -> Column:
     """Exact median: the middle value, or the mean of the two middle values.
 
     Spark's ``median`` keeps a count per distinct value, and there are at

@@ -112,7 +112,9 @@ def _by_header(col: str):
     return F.get(F.col("_fields"), F.array_position(F.col("header"), F.lit(col)).cast("int") - 1)
 
 
-def read_raw(spark: SparkSession, paths, encoding: str = ENCODING, escape: str = '"', raw_root: str = None) -> DataFrame:
+def read_raw(
+    spark: SparkSession, paths, encoding: str = ENCODING, escape: str = '"', raw_root: str = None, partitions: int = None
+) -> DataFrame:
     """Read landed CSV files into the raw twelve-column schema, plus ``raw_path``.
 
     Fields are bound by header name; an empty field is NULL, a line of commas
@@ -120,6 +122,10 @@ def read_raw(spark: SparkSession, paths, encoding: str = ENCODING, escape: str =
     fields are NULL and extra fields are dropped.  ``house_id``, latitude and
     longitude are parsed (unparsable values give NULL); text stays untrimmed.
     ``raw_path`` is the file path relative to ``raw_root`` when given.
+
+    A multi-line CSV file is read by one task; when a few large files hold
+    the day, ``partitions`` spreads the parsed rows over that many tasks for
+    the work that follows (one round-robin shuffle).
     """
     rows = _positional(spark, paths, encoding, escape)
     headers = read_headers(spark, paths, encoding)
@@ -128,7 +134,8 @@ def read_raw(spark: SparkSession, paths, encoding: str = ENCODING, escape: str =
     for field in RAW_SCHEMA.fields:
         text = _by_header(field.name)
         cols.append((text if field.dataType.simpleString() == "string" else text.try_cast(field.dataType)).alias(field.name))
-    return bound.select(*cols, _relative(F.col("file"), raw_root).alias("raw_path"))
+    out = bound.select(*cols, _relative(F.col("file"), raw_root).alias("raw_path"))
+    return out.repartition(partitions) if partitions else out
 
 
 def file_path():
