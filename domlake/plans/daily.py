@@ -104,6 +104,7 @@ def backfill(live_cleaned: DataFrame, mart: str, rejects_dir: str) -> None:
     accepted, rejected = split_conformed(live_cleaned)
     (
         rejected.select(*REGISTER_COLUMNS, "snapshot_date", "source_file", "loaded_at", "reason")
+        .hint("rebalance", "snapshot_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("snapshot_date")

@@ -39,7 +39,15 @@ def load_key(member: str = "first_member"):
 
 
 def _write_dynamic(df: DataFrame, path: str, *parts: str) -> None:
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*parts).parquet(path)
+    # Rebalance on the partition columns: a few well-sized files per
+    # partition instead of one per task, with skewed partitions split.
+    (
+        df.hint("rebalance", *parts)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*parts)
+        .parquet(path)
+    )
 
 
 def seed_mart(mart: DataFrame, path: str) -> None:

@@ -34,6 +34,7 @@ def _batch_writer(state: str):
         (
             contributions(batch)
             .withColumn("batch_id", F.lit(batch_id))
+            .hint("rebalance")
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy("batch_id")
