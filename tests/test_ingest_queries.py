@@ -186,3 +186,52 @@ def test_approx_quantiles_rank_error(spark, tables):
         assert r.year in ys
         assert sum(y < r.year for y in ys) <= r.q * n + 0.01 * n
         assert sum(y <= r.year for y in ys) >= r.q * n - 0.01 * n
+
+
+def test_daily_run_outputs(spark):
+    import tempfile
+
+    from domlake.operators import reports
+    from domlake.operators.cleaning import clean, split_conformed
+    from domlake.plans import daily
+    from domlake.plans.tables import archives, mart
+    from domlake.sources.mart import copy_mart
+
+    folder = data_dir("sf0.01")
+    day = "2026-12-09"
+    run = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    copy_mart(mart(spark, folder), f"{run}/mart")
+    out = daily.run_daily(spark, archives(spark, folder), f"{run}/lake", f"{run}/mart", day, f"{run}/work")
+
+    arch = archives_of(folder)
+    todays = arch[arch.snapshot_date.astype(str) == day]
+    statuses, latest = {}, {}
+    for path, content in zip(todays.archive_path, todays.content):
+        info, data = first_member(content)
+        statuses[path] = "empty" if info is None else "unsafe_name" if unsafe(info.filename) else "landed"
+        if statuses[path] == "landed":
+            latest[info.filename] = data
+    assert {r.archive_path: r.status for r in out["failed"].collect()} == {p: s for p, s in statuses.items() if s != "landed"}
+
+    cleaned = clean(spark.createDataFrame([r for d in latest.values() for r in parse_member(d)], RAW_SCHEMA))
+    want = {
+        "empty_rows": reports.count_empty_rows(cleaned, by=()),
+        "year_stats": reports.year_stats(cleaned, by=()),
+        "top_regions": reports.top_regions(cleaned, by=()),
+        "region_extremes": reports.region_extremes(cleaned, by=()),
+        "decades": reports.decade_histogram(cleaned, by=()),
+    }
+    for name, df in want.items():
+        assert rows_of(out["reports"][name].collect()) == rows_of(df.collect()), name
+
+    accepted, _ = split_conformed(cleaned)
+    whole = mart(spark, folder).select(*REGISTER_COLUMNS, "run_date").unionByName(
+        accepted.select(*REGISTER_COLUMNS, F.lit(day).cast("date").alias("run_date"))
+    )
+    assert [tuple(r) for r in out["top_buildings"].orderBy("rank").collect()] == [
+        tuple(r) for r in reports.ranked_top_buildings(whole).orderBy("rank").collect()
+    ]
+    stage = f"{run}/lake/stg/20261209"
+    first_file = next(p for p in sorted(os.listdir(stage)) if p.endswith(".csv"))
+    with open(f"{stage}/{first_file}", "rb") as f:
+        assert f.readline().decode("utf-8").rstrip("\n") == ",".join(REGISTER_COLUMNS)
