@@ -68,7 +68,7 @@ def region_extremes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def approx_distinct_houses(spark: SparkSession, tables: str) -> DataFrame:
-    """Approximate distinct buildings per day and region (HyperLogLog++)."""
+    """Distinct buildings per day and region: a HyperLogLog++ sketch, exact for small groups."""
     return sketches.approx_distinct(live_cleaned(spark, tables))
 
 
