@@ -235,3 +235,94 @@ def test_daily_run_outputs(spark):
     first_file = next(p for p in sorted(os.listdir(stage)) if p.endswith(".csv"))
     with open(f"{stage}/{first_file}", "rb") as f:
         assert f.readline().decode("utf-8").rstrip("\n") == ",".join(REGISTER_COLUMNS)
+
+
+def records_of(text: str):
+    """Split CSV text into records of fields by hand: quotes protect commas and line breaks."""
+    records, fields, field, quoted, i = [], [], [], False, 0
+    while i < len(text):
+        ch = text[i]
+        if quoted:
+            if ch == '"' and text[i + 1 : i + 2] == '"':
+                field.append('"')
+                i += 1
+            elif ch == '"':
+                quoted = False
+            else:
+                field.append(ch)
+        elif ch == '"':
+            quoted = True
+        elif ch == ",":
+            fields.append("".join(field))
+            field = []
+        elif ch in "\r\n":
+            if ch == "\r" and text[i + 1 : i + 2] == "\n":
+                i += 1
+            fields.append("".join(field))
+            records.append(fields)
+            fields, field = [], []
+        else:
+            field.append(ch)
+        i += 1
+    if field or fields:
+        fields.append("".join(field))
+        records.append(fields)
+    return records
+
+
+@pytest.mark.parametrize("tables", TABLES)
+def test_csv_line_audit_by_hand(spark, tables):
+    folder = data_dir(tables)
+    arch = archives_of(folder)
+    want = {}
+    for path, content in zip(arch.archive_path, arch.content):
+        info, data = first_member(content)
+        if info is None or unsafe(info.filename):
+            continue
+        header, *lines = records_of(data.decode("utf-16"))
+        blank = [r for r in lines if r == [""]]
+        filled = [r for r in lines if r != [""]]
+        want[path] = (
+            len(filled),
+            sum(len(r) < len(header) for r in filled),
+            sum(len(r) > len(header) for r in filled),
+            sum(all(f == "" for f in r) for r in filled),
+            len(blank),
+            header != REGISTER_COLUMNS,
+        )
+    got = {r.archive_path: (r.n_rows, r.n_short, r.n_long, r.n_empty, r.n_blank, r.header_reordered) for r in ingest_jobs.csv_line_audit(spark, folder).collect()}
+    assert got == want
+
+
+def narrowest(values):
+    import re
+
+    vals = [v for v in values if v is not None]
+    if not vals:
+        return "string"
+    if all(re.fullmatch(r"[+-]?[0-9]+", v) for v in vals):
+        if all(-(2**31) <= int(v) < 2**31 for v in vals):
+            return "int"
+        if all(-(2**63) <= int(v) < 2**63 for v in vals):
+            return "bigint"
+    number = r"[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?NaN|[+-]?Infinity"
+    if all(re.fullmatch(number, v) for v in vals):
+        return "double"
+    return "string"
+
+
+def test_schema_report_by_hand(spark):
+    folder = data_dir("sf0.01")
+    arch = archives_of(folder)
+    want = {}
+    for day, content in zip(arch.snapshot_date, arch.content):
+        info, data = first_member(content)
+        if info is None or unsafe(info.filename):
+            continue
+        header, *lines = [r for r in records_of(data.decode("utf-16")) if r != [""]]
+        raw_path = f"raw/{pd.Timestamp(day).strftime('%Y%m%d')}/{info.filename}"
+        for pos, name in enumerate(header):
+            col = [(r[pos] if pos < len(r) and r[pos] != "" else None) for r in lines]
+            want[(raw_path, pos + 1)] = (name, narrowest(col))
+    got = {(r.raw_path, r.position): (r.name, r.type) for r in ingest_jobs.schema_report(spark, folder).collect()}
+    assert got == want
