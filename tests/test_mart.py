@@ -59,3 +59,22 @@ def test_merge_updates_inserts_and_keeps(spark):
     assert merged == {1: (101.0, D1), 2: (7.0, D2), 4: (104.0, D2)}
     again = {r.house_id: (r.square, r.as_of_date) for r in merge_current(merge_current(target, source), source).collect()}
     assert again == merged
+
+
+def test_backfill_twice_gives_the_same_mart(spark):
+    from compare import data_dir
+    from compare import rows_of
+    from domlake.plans import daily
+    from domlake.plans.tables import live_cleaned, mart
+
+    folder = data_dir("sf0.001")
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    load_mart(mart(spark, folder), f"{path}/mart")
+    cleaned = live_cleaned(spark, folder)
+    daily.backfill(cleaned, f"{path}/mart", f"{path}/rejects")
+    once = rows_of(read_mart(spark, f"{path}/mart").collect())
+    daily.backfill(cleaned, f"{path}/mart", f"{path}/rejects")
+    assert rows_of(read_mart(spark, f"{path}/mart").collect()) == once
+    days = {r.snapshot_date for r in cleaned.select("snapshot_date").distinct().collect()}
+    kept = mart(spark, folder).where(~F.col("run_date").isin(list(days))).count()
+    assert read_mart(spark, f"{path}/mart").where(~F.col("run_date").isin(list(days))).count() == kept
