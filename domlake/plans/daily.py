@@ -16,6 +16,7 @@ from domlake.operators.cleaning import clean, mart_rows, split_conformed
 from domlake.schema import RAW_SCHEMA, REGISTER_COLUMNS
 from domlake.sources import archives as arc
 from domlake.sources.mart import load_mart, read_mart
+from domlake.sources.partitioned import replace_partitions
 from domlake.sources.raw_csv import read_raw
 from domlake.sources.stage import day_key, read_stage, write_stage
 
@@ -102,13 +103,8 @@ def backfill(live_cleaned: DataFrame, mart: str, rejects_dir: str) -> None:
     days, gives the same mart.  Rejects go to ``rejects_dir`` by day.
     """
     accepted, rejected = split_conformed(live_cleaned)
-    (
-        rejected.select(*REGISTER_COLUMNS, "snapshot_date", "source_file", "loaded_at", "reason")
-        .hint("rebalance", "snapshot_date")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("snapshot_date")
-        .parquet(rejects_dir)
+    replace_partitions(
+        rejected.select(*REGISTER_COLUMNS, "snapshot_date", "source_file", "loaded_at", "reason"), rejects_dir, "snapshot_date"
     )
     load_mart(accepted.select(*REGISTER_COLUMNS, F.col("snapshot_date").alias("run_date")), mart, "replace_day")
 

@@ -28,6 +28,7 @@ from domlake.operators.cleaning import clean, split_conformed
 from domlake.operators.joins import join_small
 from domlake.schema import MART_COLUMNS, MART_SCHEMA, REGISTER_COLUMNS
 from domlake.sources import archives as arc
+from domlake.sources.partitioned import replace_partitions
 from domlake.sources.raw_csv import read_raw
 
 INITIAL = "initial"
@@ -38,21 +39,9 @@ def load_key(member: str = "first_member"):
     return F.concat(F.lit("m"), F.substr(F.sha2(F.col(member), 256), F.lit(1), F.lit(16)))
 
 
-def _write_dynamic(df: DataFrame, path: str, *parts: str) -> None:
-    # Rebalance on the partition columns: a few well-sized files per
-    # partition instead of one per task, with skewed partitions split.
-    (
-        df.hint("rebalance", *parts)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(path)
-    )
-
-
 def seed_mart(mart: DataFrame, path: str) -> None:
     """Store an existing mart's rows as the streaming mart's initial rows."""
-    _write_dynamic(mart.select(*MART_COLUMNS).withColumn("load_key", F.lit(INITIAL)), path, "run_date", "load_key")
+    replace_partitions(mart.select(*MART_COLUMNS).withColumn("load_key", F.lit(INITIAL)), path, "run_date", "load_key")
 
 
 def _batch_writer(lake: str, mart: str, state: str):
@@ -60,7 +49,7 @@ def _batch_writer(lake: str, mart: str, state: str):
         spark = batch.sparkSession
         plan, manifest = arc.land_raw(batch, lake)
         plan = plan.withColumn("batch_id", F.lit(batch_id)).withColumn("load_key", load_key())
-        _write_dynamic(plan, f"{state}/ledger", "batch_id")
+        replace_partitions(plan, f"{state}/ledger", "batch_id")
         manifest.write.mode("overwrite").parquet(f"{state}/manifests/batch_id={batch_id}")
         ledger = spark.read.parquet(f"{state}/ledger")
         mine = ledger.where(F.col("batch_id") == batch_id)
@@ -80,8 +69,8 @@ def _batch_writer(lake: str, mart: str, state: str):
         raw = read_raw(spark, paths, raw_root=lake)
         cleaned = join_small(clean(raw), keys, "raw_path")
         accepted, rejected = split_conformed(cleaned)
-        _write_dynamic(rejected, f"{state}/rejects", "run_date", "load_key")
-        _write_dynamic(accepted.select(*REGISTER_COLUMNS, "run_date", "load_key"), mart, "run_date", "load_key")
+        replace_partitions(rejected, f"{state}/rejects", "run_date", "load_key")
+        replace_partitions(accepted.select(*REGISTER_COLUMNS, "run_date", "load_key"), mart, "run_date", "load_key")
 
     return write
 

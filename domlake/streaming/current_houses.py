@@ -38,6 +38,7 @@ from domlake.operators.joins import join_small
 from domlake.plans.current import CURRENT_COLUMNS, latest_rows
 from domlake.schema import CLEAN_SCHEMA, REGISTER_COLUMNS
 from domlake.sources.files import exists
+from domlake.sources.partitioned import replace_partitions
 
 # Hash buckets of house_id (current table, stored rows) and of source_file
 # (file index).  A batch rewrites only the buckets it touches; size this so a
@@ -90,18 +91,6 @@ def accepted_rows(batch: DataFrame) -> DataFrame:
     return accepted.select(*REGISTER_COLUMNS, "snapshot_date", *LOAD_KEYS).distinct()
 
 
-def _write_dynamic(df: DataFrame, path: str, *parts: str) -> None:
-    # Rebalance on the partition columns: a few well-sized files per
-    # partition instead of one per task, with skewed partitions split.
-    (
-        df.hint("rebalance", *parts)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*parts)
-        .parquet(path)
-    )
-
-
 def _in_buckets(df: DataFrame, col: str, buckets) -> DataFrame:
     return df.where(F.col(col).isin(buckets))
 
@@ -114,10 +103,10 @@ def _batch_writer(state: str, buckets: int):
         spark = batch.sparkSession
         new = accepted_rows(batch).withColumn("hb", bucket_of("house_id", buckets)).withColumn("batch_id", F.lit(batch_id))
         new = new.checkpoint()
-        _write_dynamic(new, rows_path, "hb", "batch_id")
+        replace_partitions(new, rows_path, "hb", "batch_id")
         index = new.select(*LOAD_KEYS, "house_id").distinct().withColumn("fb", bucket_of("source_file", buckets))
-        _write_dynamic(index.withColumn("batch_id", F.lit(batch_id)), files_path, "fb", "batch_id")
-        _write_dynamic(index.select(*LOAD_KEYS).distinct().withColumn("batch_id", F.lit(batch_id)), loads_path, "batch_id")
+        replace_partitions(index.withColumn("batch_id", F.lit(batch_id)), files_path, "fb", "batch_id")
+        replace_partitions(index.select(*LOAD_KEYS).distinct().withColumn("batch_id", F.lit(batch_id)), loads_path, "batch_id")
 
         touched = index.select("source_file", "fb").distinct()
         touched_fb = sorted({r.fb for r in touched.select("fb").distinct().collect()})
@@ -151,8 +140,8 @@ def _batch_writer(state: str, buckets: int):
             out = out.select(*cols).unionByName(markers, allowMissingColumns=True)
             return out.checkpoint()
 
-        _write_dynamic(merged(current_path, fresh, CURRENT_STORED), current_path, "hb")
-        _write_dynamic(merged(conflicts_path, fresh_conflicts, CONFLICTS_STORED), conflicts_path, "hb")
+        replace_partitions(merged(current_path, fresh, CURRENT_STORED), current_path, "hb")
+        replace_partitions(merged(conflicts_path, fresh_conflicts, CONFLICTS_STORED), conflicts_path, "hb")
 
     return write
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from domlake.operators.joins import join_small
+from domlake.sources.partitioned import replace_partitions
 
 
 def contributions(rows: DataFrame) -> DataFrame:
@@ -31,15 +32,7 @@ def counts_from(contrib: DataFrame) -> DataFrame:
 
 def _batch_writer(state: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        (
-            contributions(batch)
-            .withColumn("batch_id", F.lit(batch_id))
-            .hint("rebalance")
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(f"{state}/contributions")
-        )
+        replace_partitions(contributions(batch).withColumn("batch_id", F.lit(batch_id)), f"{state}/contributions", "batch_id")
         spark = batch.sparkSession
         counts = counts_from(spark.read.parquet(f"{state}/contributions").drop("batch_id"))
         counts.write.mode("overwrite").parquet(f"{state}/counts")
