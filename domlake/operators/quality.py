@@ -20,6 +20,7 @@ from domlake.functions.cleaning import (
 from domlake.operators.cleaning import clean
 from domlake.operators.joins import join_small, semi_join_small
 from domlake.schema import CLEANED_TEXT_COLUMNS, MART_COLUMNS, REGISTER_COLUMNS
+from domlake.workspace import checkpoint
 
 
 def _versions(df: DataFrame, keys, row_cols=REGISTER_COLUMNS, extra_aggs=()) -> DataFrame:
@@ -137,9 +138,9 @@ def load_audit(snapshots: DataFrame) -> DataFrame:
     (one row per load, per day); the only pass over the rows is the count.
     """
     # One row per load, checkpointed: the only pass over the rows.
-    loads = snapshots.groupBy("source_file", "loaded_at").agg(
-        F.min("snapshot_date").alias("snapshot_date"), F.count("*").alias("n_rows")
-    ).checkpoint()
+    loads = checkpoint(
+        snapshots.groupBy("source_file", "loaded_at").agg(F.min("snapshot_date").alias("snapshot_date"), F.count("*").alias("n_rows"))
+    )
     latest = loads.groupBy("source_file").agg(F.max("loaded_at").alias("_latest"))
     days = loads.groupBy("snapshot_date").agg(F.min("loaded_at").alias("_first_load"))
     # Earliest landing among all later snapshot days, per day: a window over
@@ -179,7 +180,7 @@ def snapshot_changes(live: DataFrame) -> DataFrame:
     """
     rows = live.where(F.col("house_id").isNotNull()).select("snapshot_date", *REGISTER_COLUMNS)
     # One row per day, checkpointed so the rows are scanned for it only once.
-    steps = _day_steps(rows.select("snapshot_date").distinct()).checkpoint()
+    steps = checkpoint(_day_steps(rows.select("snapshot_date").distinct()))
     nxt = steps.where(F.col("prev_date").isNotNull()).select(F.col("prev_date").alias("snapshot_date"), F.col("snapshot_date").alias("_next"))
     cur = rows.withColumn("_cur", F.lit(1)).withColumn("_prev", F.lit(0))
     carried = (
@@ -221,7 +222,7 @@ def building_presence(live: DataFrame, all_days: DataFrame) -> DataFrame:
         F.countDistinct("snapshot_date").cast("int").alias("n_days"),
     )
     n_versions = _versions(rows, ["house_id"]).groupBy("house_id").agg(F.count("*").alias("n_versions"))
-    pos = all_days.distinct().select("snapshot_date", F.row_number().over(Window.orderBy("snapshot_date")).alias("_pos")).checkpoint()
+    pos = checkpoint(all_days.distinct().select("snapshot_date", F.row_number().over(Window.orderBy("snapshot_date")).alias("_pos")))
     first_pos = pos.select(F.col("snapshot_date").alias("first_seen"), F.col("_pos").alias("_p0"))
     last_pos = pos.select(F.col("snapshot_date").alias("last_seen"), F.col("_pos").alias("_p1"))
     out = join_small(join_small(seen.join(n_versions, "house_id"), first_pos, "first_seen"), last_pos, "last_seen")

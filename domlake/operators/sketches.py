@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from domlake.operators.joins import semi_join_small
 from domlake.operators.reports import DAY
+from domlake.workspace import checkpoint
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
@@ -44,7 +45,7 @@ def approx_distinct(
     """
     keys = [*by, key]
     # One row per group; checkpointed (reliably) so the scan runs once for both uses.
-    est = df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).cast("bigint").alias("n_houses")).checkpoint()
+    est = checkpoint(df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).cast("bigint").alias("n_houses")))
     small = est.where(F.col("n_houses") < exact_below)
     exact = (
         semi_join_small(df.select(*keys, col), small, keys)

@@ -12,7 +12,7 @@ from domlake.operators.joins import join_small
 from domlake.plans.tables import archives
 from domlake.sources import archives as arc
 from domlake.sources.raw_csv import audit_members, describe_schema, read_raw
-from domlake.workspace import run_dir
+from domlake.workspace import checkpoint, run_dir
 
 
 def _store(df: DataFrame, path: str) -> DataFrame:
@@ -77,7 +77,7 @@ def archive_audit(spark: SparkSession, tables: str) -> DataFrame:
     usable archives.
     """
     inbox = archives(spark, tables)
-    d = arc.directory(inbox).checkpoint()
+    d = checkpoint(arc.directory(inbox))
     status = (
         F.when(F.col("error") == "empty", F.lit("empty"))
         .when(F.col("error").isNotNull(), F.lit("unreadable"))
@@ -113,7 +113,7 @@ def archive_audit(spark: SparkSession, tables: str) -> DataFrame:
 def csv_line_audit(spark: SparkSession, tables: str) -> DataFrame:
     """Per usable archive member: short, long, all-empty and blank lines, and header order."""
     inbox = archives(spark, tables)
-    d = arc.directory(inbox).checkpoint()
+    d = checkpoint(arc.directory(inbox))
     ok = d.where(F.col("error").isNull() & ~arc.unsafe_name("first_member")).select("archive_path")
     members, _ = arc.extract_archives(join_small(inbox, ok, "archive_path", "left_semi"))
     return audit_members(members)

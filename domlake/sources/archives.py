@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from domlake.operators.joins import join_small
 from domlake.sources.files import resolve
+from domlake.workspace import checkpoint
 
 DIRECTORY_SCHEMA = "archive_path string, n_members int, first_member string, member_bytes bigint, error string"
 MEMBER_SCHEMA = "archive_path string, member string, content binary"
@@ -168,7 +169,7 @@ def land_raw(archives: DataFrame, root: str):
     # The plan is metadata only (one small row per archive); checkpointing it
     # means the archives' bytes are opened for their directories once, not
     # once for the writes and again for the returned plan.
-    plan = landing_plan(archives).checkpoint()
+    plan = checkpoint(landing_plan(archives))
     winners = plan.where("wins").select("archive_path", "raw_path")
     to_write = join_small(archives.select("archive_path", "content"), winners, "archive_path")
     manifest = to_write.mapInPandas(_writer(root), LANDED_SCHEMA)

@@ -39,6 +39,7 @@ from domlake.plans.current import CURRENT_COLUMNS, latest_rows
 from domlake.schema import CLEAN_SCHEMA, REGISTER_COLUMNS
 from domlake.sources.files import exists
 from domlake.sources.partitioned import replace_partitions
+from domlake.workspace import checkpoint
 
 # Hash buckets of house_id (current table, stored rows) and of source_file
 # (file index).  A batch rewrites only the buckets it touches; size this so a
@@ -102,7 +103,7 @@ def _batch_writer(state: str, buckets: int):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         new = accepted_rows(batch).withColumn("hb", bucket_of("house_id", buckets)).withColumn("batch_id", F.lit(batch_id))
-        new = new.checkpoint()
+        new = checkpoint(new)
         replace_partitions(new, rows_path, "hb", "batch_id")
         index = new.select(*LOAD_KEYS, "house_id").distinct().withColumn("fb", bucket_of("source_file", buckets))
         replace_partitions(index.withColumn("batch_id", F.lit(batch_id)), files_path, "fb", "batch_id")
@@ -113,12 +114,11 @@ def _batch_writer(state: str, buckets: int):
         if not touched_fb:
             return
         files = _in_buckets(spark.read.schema(FILES_STORED).parquet(files_path), "fb", touched_fb)
-        affected = (
+        affected = checkpoint(
             join_small(files, touched.select("source_file"), "source_file", "left_semi")
             .select("house_id")
             .distinct()
             .withColumn("hb", bucket_of("house_id", buckets))
-            .checkpoint()
         )
         hot = sorted({r.hb for r in affected.select("hb").distinct().collect()})
 
@@ -138,7 +138,7 @@ def _batch_writer(state: str, buckets: int):
                 old = _in_buckets(spark.read.schema(schema).parquet(path), "hb", hot).where(F.col("house_id").isNotNull())
                 out = old.join(affected.select("house_id"), "house_id", "left_anti").unionByName(out.select(*cols))
             out = out.select(*cols).unionByName(markers, allowMissingColumns=True)
-            return out.checkpoint()
+            return checkpoint(out)
 
         replace_partitions(merged(current_path, fresh, CURRENT_STORED), current_path, "hb")
         replace_partitions(merged(conflicts_path, fresh_conflicts, CONFLICTS_STORED), conflicts_path, "hb")

@@ -9,21 +9,38 @@ never overwrite each other's files and nothing machine-local is used.
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The shared folder configured as ``spark.checkpoint.dir``.
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Make sure reliable checkpoints have a folder.
 
-    In local mode, where the driver is the only machine, an unset folder is
-    replaced by a fresh temporary one; on a cluster it must be configured.
+    The folder named by ``spark.checkpoint.dir`` is used.  In local mode,
+    where the driver is the only machine, an unset folder is replaced by a
+    fresh temporary one; on a cluster it must be configured.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not d and spark.sparkContext.master.startswith("local"):
-        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
+    sc = spark.sparkContext
+    if sc.getCheckpointDir():
+        return
+    configured = spark.conf.get("spark.checkpoint.dir", None)
+    if configured:
+        sc.setCheckpointDir(configured)
+    elif sc.master.startswith("local"):
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
+    else:
         raise RuntimeError("spark.checkpoint.dir is not set: configure a folder all executors share")
+
+
+def checkpoint(df: DataFrame) -> DataFrame:
+    """A reliable checkpoint of ``df`` (written to the shared folder), cutting its lineage."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint()
+
+
+def shared_dir(spark: SparkSession) -> str:
+    """The shared folder configured as ``spark.checkpoint.dir``."""
+    ensure_checkpoint_dir(spark)
+    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     return d.rstrip("/")
 
 
