@@ -150,9 +150,9 @@ def daily_building_load(spark: SparkSession, tables: str, run_date=INBOX_DAY) ->
     return out["appended"]
 
 
-def daily_pipeline(spark: SparkSession, tables: str, run_date=INBOX_DAY) -> DataFrame:
+def daily_top_buildings(spark: SparkSession, tables: str, run_date=INBOX_DAY) -> DataFrame:
     """The whole daily run for one inbox day, ending with the mart's ranked 25 largest buildings."""
-    run = run_dir(spark, "daily_pipeline")
+    run = run_dir(spark, "daily_top_buildings")
     path = _mart_copy(spark, tables, run)
     out = daily.run_daily(spark, archives(spark, tables), f"{run}/lake", path, run_date, f"{run}/work")
     out["top_buildings"].write.mode("overwrite").parquet(f"{run}/top_buildings")
