@@ -137,3 +137,11 @@ def test_window_search_is_leftmost_in_range(session):
     df = session.createDataFrame([("17001850",), ("x1799y2001",), ("12345",)], "t string")
     got = [r.y for r in df.select(year_in_text("t").alias("y")).collect()]
     assert got == [1850, 2001, None]
+
+
+def test_year_range_and_pivot_are_parameters(session):
+    df = session.createDataFrame([("1850 и 1950",), ("01.01.29",), ("01.01.30",), ("2020",)], "t string")
+    got = [r.y for r in df.select(normalize_year("t", low=1900, high=1999, pivot=30).alias("y")).collect()]
+    # 1850 is outside 1900-1999, so the later 1950 wins; pivot 30 turns 29 into 2029 and 30 into 1930;
+    # 2020 is outside the range and has no other shape.
+    assert got == [1950, 2029, 1930, None]
