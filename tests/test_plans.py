@@ -54,7 +54,7 @@ def test_latest_mart_filter_reaches_the_scan(spark, tables):
 def test_extremes_use_one_aggregation_without_join(spark, tables):
     text = plan(report_jobs.region_extremes(spark, tables))
     assert "SortMergeJoin" not in text
-    assert len(re.findall(r"Exchange\n.*hashpartitioning\(snapshot_date", text)) <= 1
+    assert len(re.findall(r"Arguments: hashpartitioning\(snapshot_date", text)) == 1
     assert text.count("HashAggregate") + text.count("SortAggregate") + text.count("ObjectHashAggregate") >= 2
 
 
