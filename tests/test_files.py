@@ -144,3 +144,18 @@ def test_header_with_extra_columns(spark, folder):
     assert (r.house_id, r.population, r.region, r.description) == (8, "3", "R", "D")
     types = {x.name: x.type for x in describe_schema(spark, f"{folder}/raw").collect()}
     assert types["note"] == "string" and types["extra"] == "string" and types["house_id"] == "int"
+
+
+def test_read_inbox_from_storage(spark, folder):
+    first = zip_bytes(("x.csv", b"1"))
+    for day, name, data in [("20261209", "a.zip", first), ("20261210", "b.zip", zip_bytes())]:
+        os.makedirs(f"{folder}/inbox/{day}", exist_ok=True)
+        with open(f"{folder}/inbox/{day}/{name}", "wb") as f:
+            f.write(data)
+    with open(f"{folder}/inbox/20261209/notes.txt", "w") as f:
+        f.write("not an archive")
+    rows = {r.archive_path.rsplit("/", 1)[-1]: r for r in arc.read_inbox(spark, f"{folder}/inbox").collect()}
+    assert set(rows) == {"a.zip", "b.zip"}
+    assert rows["a.zip"].snapshot_date == date(2026, 12, 9) and rows["b.zip"].snapshot_date == date(2026, 12, 10)
+    assert bytes(rows["a.zip"].content) == first
+    assert rows["a.zip"].received_at is not None
