@@ -9,6 +9,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from domlake.llm.byte_pair import bpe_decode, bpe_encode
+from domlake.llm.language_id import language, learn
+from domlake.llm.personal_data import digest, personal_spans
 from domlake.llm.quality_rules import measures, reject_hosts
 from domlake.llm.token_counts import token_count
 from domlake.llm.token_store import read_store, write_store
@@ -57,3 +60,35 @@ def document_token_store(spark: SparkSession, tables: str, tokenizers: str | Non
     path = run_dir(spark, "token-store")
     write_store(read_table(spark, tables, "documents"), path, tokenizer_file("word_bpe_49k.json", tokenizers))
     return read_store(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
+
+
+def document_languages(spark: SparkSession, tables: str) -> DataFrame:
+    """The language of every document, learned from four fifths of those with a language.
+
+    held_out marks the other fifth, chosen by a checksum of the document's id.
+    """
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    docs = read_table(spark, tables, "documents")
+    found = docs.select("doc_id", held_out.alias("held_out"), language(F.col("text"), learn(docs.where(~held_out))).alias("found"))
+    return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score")
+
+
+def document_personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Where personal data lies in every document, with counts and a checksum for the four basic kinds."""
+    kinds = ("email", "ip", "card", "phone")
+    found = read_table(spark, tables, "documents").select("doc_id", personal_spans(F.col("text")).alias("s"))
+    count = lambda kind: F.size(F.filter("s", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *map(count, kinds), F.sha2(digest(F.col("s"), kinds), 256).alias("base_sha256"), digest(F.col("s")).alias("spans"))
+
+
+def document_byte_pairs(spark: SparkSession, tables: str, tokenizers: str | None = None) -> DataFrame:
+    """Byte-level BPE ids of every document and the bytes decoded from them, as checksums."""
+    ranks = tokenizer_file("byte_bpe_50k.tiktoken", tokenizers)
+    ids = read_table(spark, tables, "documents").select("doc_id", bpe_encode(F.col("text"), ranks).alias("ids"))
+    decoded = ids.withColumn("text", bpe_decode(F.col("ids"), ranks))
+    return decoded.select(
+        "doc_id",
+        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+        F.sha2("ids", 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
