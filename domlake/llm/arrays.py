@@ -74,14 +74,14 @@ def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray,
 
 
 def shingles(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct ``width``-word shingles of each text: their texts and hashes, sorted by both.
+    """Distinct ``width``-word shingles of each text: their texts and 63-bit hashes, sorted by both.
 
     A text with fewer words gives its whole word sequence as one shingle, a
     text without words gives none.
     """
     hashes, _, _, text = words(data, bounds)
     factors = mix(np.arange(1, width + 1, dtype=np.uint64))
-    join = lambda first, n: mix(sum(hashes[first + k] * factors[k] for k in range(n)) + np.uint64(n))
+    join = lambda first, n: mix(sum(hashes[first + k] * factors[k] for k in range(n)) + np.uint64(n)) >> np.uint64(1)
     first = np.arange(max(0, len(text) - width + 1))
     first = first[text[first] == text[first + width - 1]]
     found, of = [join(first, width)], [text[first]]
@@ -90,7 +90,7 @@ def shingles(data: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarr
         short = np.flatnonzero(counts == n)
         found.append(join(np.searchsorted(text, short), n))
         of.append(short)
-    found, of = np.concatenate(found), np.concatenate(of)
+    found, of = np.concatenate(found).view(np.int64), np.concatenate(of)
     order = np.lexsort((found, of))
     found, of = found[order], of[order]
     new = np.ones(len(of), bool)

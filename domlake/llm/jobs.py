@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from domlake.llm.byte_pair import bpe_decode, bpe_encode
 from domlake.llm.language_id import language, learn
+from domlake.llm.near_duplicates import near_duplicates
 from domlake.llm.personal_data import digest, personal_spans
 from domlake.llm.quality_rules import measures, reject_hosts
 from domlake.llm.token_counts import token_count
@@ -92,3 +93,9 @@ def document_byte_pairs(spark: SparkSession, tables: str, tokenizers: str | None
         F.sha2("ids", 256).alias("ids_sha256"),
         F.sha2("text", 256).alias("decoded_sha256"),
     )
+
+
+def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
+    """The group of near duplicates of every document, by 4-word shingles; the first of each group is kept."""
+    found = near_duplicates(read_table(spark, tables, "documents"), width=4)
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
