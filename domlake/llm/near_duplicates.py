@@ -8,11 +8,12 @@ Hence it is enough to look each document up under its rarest kept hashes: of
 hashes of passages that many documents contain.
 
 Documents with equal shingle sets are one node of the graph.  In the inverted
-list of a hash, every node is first compared with the list's least node, so a
-list of copies gives as many pairs as it has members.  Then nodes of one list
-that are still in different components are compared with each other, so no
-link between components is lost.  Each pair passes a comparison of sketches
-and then one of the whole sets.
+list of a hash, every node is first compared with the node whose hashes are the
+most common, which among edited copies is the one nearest to their original.
+A list of copies so gives as many pairs as it has members.  Nodes of lists that
+then still hold several components are looked up again, by the rarest fifth of
+their whole sets, which no link between components can evade.  Every pair is
+confirmed on the whole sets.
 """
 
 from collections.abc import Iterator
@@ -89,26 +90,49 @@ def _similar(a: str, b: str, share: float) -> Column:
     return both >= share * (F.size(a) + F.size(b) - both)
 
 
-def _rare_keys(nodes: DataFrame) -> DataFrame:
-    """(node, size, kept, key) for the rarest kept hashes of each node that some other node keeps too."""
-    entries = nodes.select("node", F.explode("kept").alias("key"))
+def _rare_keys(nodes: DataFrame, hashes: str, share: float) -> DataFrame:
+    """One row with ``key`` for the rarest of each node's ``hashes`` that some other node has too.
+
+    Two nodes that share ``share`` of either's hashes meet under one key at
+    least.  weight tells how common the node's hashes are.
+    """
+    entries = nodes.select("node", F.explode(hashes).alias("key"))
     common = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    n = F.size(F.col(hashes))
     held = entries.join(common, "key").groupBy("node").agg(F.sort_array(F.collect_list(F.struct("n", "key"))).alias("common"))
-    n = F.size("kept")
-    wanted = n - F.ceil(SHARED * n) + 1 - (n - F.size("common"))
-    return (
-        nodes.join(held, "node")
-        .where(wanted > 0)
-        .select("node", "size", "kept", F.explode(F.slice("common", F.lit(1), wanted.cast("int"))).alias("x"))
-        .select("node", "size", "kept", F.col("x.key").alias("key"))
-    )
+    alone = n - F.size("common")
+    wanted = (F.floor((1 - share) * n + 1e-6) + 1 - alone).cast("int")
+    weight = F.aggregate("common", F.lit(0.0), lambda total, x: total + x["n"]) / n
+    keys = nodes.join(held, "node").where(wanted > 0).withColumn("weight", weight)
+    rarest = F.transform(F.slice("common", F.lit(1), wanted), lambda x, i: F.struct(x["key"].alias("key"), (alone + i).alias("rank")))
+    return keys.select(*nodes.columns, "weight", F.inline(rarest))
+
+
+def _whole_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
+    return texts.join(nodes, "node", "left_semi").select("node", _whole_set(F.col("text"), width).alias("set"))
+
+
+def _rest(keys: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs of nodes from different components that may be similar enough, for lists that hold several.
+
+    At the rarest hash that two nodes share, what is left of either set must
+    suffice for the whole overlap.
+    """
+    mixed = keys.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
+    nodes = checkpoint(keys.join(mixed, "key", "left_semi").select("node", "size", "component").distinct())
+    sets = nodes.join(_whole_sets(texts, nodes, width), "node")
+    again = checkpoint(_rare_keys(sets, "set", percent / 100).select("key", "node", "size", "component", (F.col("size") - F.col("rank")).alias("left")))
+    a, b = (again.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "component", "left")]) for x in "ab")
+    close = (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
+    close &= (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("size_a") + F.col("size_b"))
+    return a.join(b, "key").where(close).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of node ids whose whole shingle sets are similar enough."""
     pairs = checkpoint(pairs.distinct())
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = texts.join(wanted, "node", "left_semi").select("node", _whole_set(F.col("text"), width).alias("set"))
+    sets = _whole_sets(texts, wanted, width)
     side = lambda name: sets.select(F.col("node").alias(name), F.col("set").alias(f"set_{name}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - both
@@ -130,20 +154,17 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     same = ["size", "mark1", "mark2"]
     classes = sketched.where("size > 0 AND node IS NOT NULL").groupBy(*same).agg(F.min("node").alias("least"), F.first("kept").alias("kept"))
     classes = checkpoint(classes)
-    keys = checkpoint(_rare_keys(classes.withColumnRenamed("least", "node")))
+    keys = checkpoint(_rare_keys(classes.select(F.col("least").alias("node"), "size", "kept"), "kept", SHARED))
 
-    first = keys.groupBy("key").agg(F.min_by(F.struct("node", "kept"), "node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    stars = keys.join(first, "key").where(F.col("node") != F.col("first.node")).withColumn("other", F.col("first.kept"))
-    stars = stars.where(_similar("kept", "other", SHARED)).select(F.col("first.node").alias("a"), F.col("node").alias("b"))
+    middle = F.max_by(F.struct("node", "kept"), F.struct("weight", "node")).alias("middle")
+    stars = keys.join(keys.groupBy("key").agg(middle), "key").where(F.col("node") != F.col("middle.node"))
+    stars = stars.withColumn("other", F.col("middle.kept")).where(_similar("kept", "other", SHARED))
+    stars = stars.select(F.least("node", "middle.node").alias("a"), F.greatest("node", "middle.node").alias("b"))
     links = _confirmed(stars, texts, width, percent)
     found = components(links)
 
     labelled = keys.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    a, b = (labelled.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "kept", "component")]) for x in "ab")
-    close = (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
-    close &= (100 * F.col("size_a") >= percent * F.col("size_b")) & (100 * F.col("size_b") >= percent * F.col("size_a"))
-    rest = a.join(b, "key").where(close & _similar("kept_a", "kept_b", SHARED)).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
-    more = _confirmed(rest, texts, width, percent)
+    more = _confirmed(_rest(labelled, texts, width, percent), texts, width, percent)
     if not more.isEmpty():
         found = components(links.union(more))
 
