@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domlake.llm.byte_pair import bpe_decode, bpe_encode
+from domlake.llm.decontamination import with_leaks
 from domlake.llm.language_id import language, learn
 from domlake.llm.near_duplicates import near_duplicates
 from domlake.llm.personal_data import digest, personal_spans
@@ -99,3 +100,9 @@ def document_near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """The group of near duplicates of every document, by 4-word shingles; the first of each group is kept."""
     found = near_duplicates(read_table(spark, tables, "documents"), width=4)
     return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
+    """Every benchmark item found in a document: where it lies and how many of its words were edited."""
+    docs = read_table(spark, tables, "documents").select("doc_id", "text")
+    return with_leaks(docs, read_table(spark, tables, "benchmark")).select("doc_id", F.inline("leaks"))
