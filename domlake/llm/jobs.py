@@ -17,9 +17,19 @@ from domlake.llm.personal_data import digest, personal_spans
 from domlake.llm.quality_rules import measures, reject_hosts
 from domlake.llm.token_counts import token_count
 from domlake.llm.token_store import read_store, write_store
+from domlake.llm.url_reputation import host_and_path, judge
 from domlake.plans.tables import read_table
 from domlake.workspace import checkpoint, run_dir
 
+# Sites and languages that are decided by hand.
+URL_RULES = (
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+)
+
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """The path of a vocabulary file in ``folder``, by default the one that TOKENIZER_DIR names."""
@@ -106,3 +116,16 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
     """Every benchmark item found in a document: where it lies and how many of its words were edited."""
     docs = read_table(spark, tables, "documents").select("doc_id", "text")
     return with_leaks(docs, read_table(spark, tables, "benchmark")).select("doc_id", F.inline("leaks"))
+
+
+def page_url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
+    """Whether every page's url is allowed: by the longest rule that fits, else by its host's reputation.
+
+    A page is labelled if the document made from it is; its path ends in the
+    document's number.
+    """
+    number = F.regexp_extract("path", r"/([0-9]{1,18})(?:\.[a-z]+)?/?$", 1)
+    pages = read_table(spark, tables, "pages").select("page_id", host_and_path(F.col("url")).alias("u")).select("page_id", "u.*")
+    pages = pages.withColumn("doc_id", F.when(number != "", number).cast("long"))
+    labels = read_table(spark, tables, "labels").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
+    return judge(pages.join(labels, "doc_id", "left"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
