@@ -3,31 +3,38 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest number of rows a key table may have to be broadcast.  Key tables
-# here are one row per landed file, per snapshot day or per region, a few
-# narrow columns each, so a million rows stays in the tens of megabytes.
-BROADCAST_MAX_ROWS = 1_000_000
+from domlake.workspace import checkpoint
 
+# Most bytes of values that a table may hold to be broadcast.  In memory on an
+# executor it then takes up to a few times as much.
+BROADCAST_MAX_BYTES = 32 << 20
 
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join ``big`` with ``small``, broadcasting ``small`` only if it is small.
 
-    The small side is counted first (a cheap job over a few columns).  Under
-    ``max_rows`` it is broadcast, so the big side is never shuffled; above it
-    the join falls back to a shuffle join that Catalyst and AQE plan.
+def stored_small(small: DataFrame, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """``small``, computed once and stored, marked for broadcast if its values take at most ``max_bytes``.
+
+    Fixed-width values count as 8 bytes, all others by their length as text.
     """
-    if small.count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    stored = checkpoint(small)
+    wide = [c for c, kind in stored.dtypes if kind in ("string", "binary")]
+    nested = [c for c, kind in stored.dtypes if kind.startswith(("array", "map", "struct"))]
+    row = sum([F.coalesce(F.octet_length(c), F.lit(0)) for c in wide], F.lit(8 * len(stored.columns)))
+    row = sum([F.coalesce(F.octet_length(F.to_json(F.struct(c))), F.lit(0)) for c in nested], row)
+    size = stored.agg(F.sum(row.cast("long"))).first()[0] or 0
+    return F.broadcast(stored) if size <= max_bytes else stored
 
 
-def semi_join_small(big: DataFrame, small: DataFrame, keys, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Rows of ``big`` whose ``keys`` occur in ``small``, NULL matching NULL.
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Join ``big`` with ``small``, broadcasting ``small`` only if it is small.
 
-    Like ``join_small``, the key table is broadcast only when its counted
-    size allows; otherwise Spark plans a shuffle join.
+    Then the big side is never shuffled; else Spark and its adaptive execution
+    plan a shuffle join.
     """
-    side = small.select(*keys).alias("_s")
+    return big.join(stored_small(small, max_bytes), on, how)
+
+
+def semi_join_small(big: DataFrame, small: DataFrame, keys, max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Rows of ``big`` whose ``keys`` occur in ``small``, NULL matching NULL."""
+    side = stored_small(small.select(*keys), max_bytes).alias("_s")
     cond = [F.col(f"_b.{k}").eqNullSafe(F.col(f"_s.{k}")) for k in keys]
-    side = F.broadcast(side) if small.count() <= max_rows else side
     return big.alias("_b").join(side, cond, "left_semi")

@@ -7,52 +7,22 @@ many rows a group holds.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from domlake.operators.joins import semi_join_small
 from domlake.operators.reports import DAY
-from domlake.workspace import checkpoint
 
 QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 
-# HyperLogLog++ target relative standard deviation: 1% keeps the count within
-# 5% of the exact one with a wide margin (5 standard deviations).
-DISTINCT_RSD = 0.01
+# Registers of the distinct-count sketch, as a power of two: an error of about 1%.
+DISTINCT_REGISTERS = 14
 
 # percentile_approx accuracy: the rank error is at most n / accuracy, far
 # inside a 1% rank-error budget.
 QUANTILE_ACCURACY = 10_000
 
 
-# Below this estimate a group is counted exactly: HyperLogLog++ can be off by
-# one or two on a handful of values, which is more than 5% of a small count.
-EXACT_BELOW = 10_000
-
-
-def approx_distinct(
-    df: DataFrame,
-    col: str = "house_id",
-    key: str = "region",
-    by=DAY,
-    rsd: float = DISTINCT_RSD,
-    exact_below: int = EXACT_BELOW,
-) -> DataFrame:
-    """Distinct non-NULL values of ``col`` per group, within a few percent.
-
-    One pass builds a HyperLogLog++ sketch per group.  Groups whose estimate
-    is under ``exact_below`` are then counted exactly: only their distinct
-    (group, value) pairs are shuffled, found with a broadcast semi join on
-    the small-group keys (NULL keys match NULL).  Large groups keep the
-    sketch, whose error at 1% relative standard deviation stays far inside 5%.
-    """
-    keys = [*by, key]
-    # One row per group; checkpointed (reliably) so the scan runs once for both uses.
-    est = checkpoint(df.groupBy(*keys).agg(F.approx_count_distinct(col, rsd).cast("bigint").alias("n_houses")))
-    small = est.where(F.col("n_houses") < exact_below)
-    exact = (
-        semi_join_small(df.select(*keys, col), small, keys)
-        .groupBy(*keys)
-        .agg(F.countDistinct(col).alias("n_houses"))
-    )
-    return est.where(F.col("n_houses") >= exact_below).unionByName(exact)
+def approx_distinct(df: DataFrame, col: str = "house_id", key: str = "region", by=DAY, registers: int = DISTINCT_REGISTERS) -> DataFrame:
+    """Distinct non-NULL values of ``col`` per group, within a few percent; small groups come out exact."""
+    sketch = F.hll_sketch_estimate(F.hll_sketch_agg(col, registers))
+    return df.groupBy(*by, key).agg(F.coalesce(sketch, F.lit(0)).cast("bigint").alias("n_houses"))
 
 
 def approx_quantiles(df: DataFrame, col: str = "maintenance_year", by=DAY, qs=QUANTILES, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

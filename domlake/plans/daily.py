@@ -15,6 +15,7 @@ from domlake.operators import reports
 from domlake.operators.cleaning import clean, mart_rows, split_conformed
 from domlake.schema import RAW_SCHEMA, REGISTER_COLUMNS
 from domlake.sources import archives as arc
+from domlake.sources.files import scan_folders
 from domlake.sources.mart import load_mart, read_mart
 from domlake.sources.partitioned import replace_partitions
 from domlake.sources.raw_csv import read_raw
@@ -95,18 +96,21 @@ def stage_all_days(live_cleaned: DataFrame, lake: str) -> list:
         rows.unpersist()
 
 
-def backfill(live_cleaned: DataFrame, mart: str, rejects_dir: str) -> None:
+def backfill(live_cleaned: DataFrame, mart: str, rejects_dir: str) -> list:
     """Replace the mart partition of every snapshot day present, in one write.
 
     Dynamic partition overwrite replaces exactly the run_date partitions
     the new rows carry, so other days are kept and a rerun, or any order of
-    days, gives the same mart.  Rejects go to ``rejects_dir`` by day.
+    days, gives the same mart.  Rejects go to ``rejects_dir`` by day.  Returns
+    the days.
     """
     accepted, rejected = split_conformed(live_cleaned)
     replace_partitions(
         rejected.select(*REGISTER_COLUMNS, "snapshot_date", "source_file", "loaded_at", "reason"), rejects_dir, "snapshot_date"
     )
-    load_mart(accepted.select(*REGISTER_COLUMNS, F.col("snapshot_date").alias("run_date")), mart, "replace_day")
+    days = [row.snapshot_date for row in live_cleaned.select("snapshot_date").distinct().collect()]
+    load_mart(accepted.select(*REGISTER_COLUMNS, F.col("snapshot_date").alias("run_date")), mart, "replace_day", days)
+    return days
 
 
 def run_daily(spark: SparkSession, inbox: DataFrame, lake: str, mart: str, run_date, work: str) -> dict:
@@ -132,7 +136,7 @@ def run_daily(spark: SparkSession, inbox: DataFrame, lake: str, mart: str, run_d
     if landed.limit(1).count() == 0:
         raw = spark.createDataFrame([], RAW_FILE_SCHEMA)
     else:
-        raw = read_raw(spark, f"{lake}/raw/{key}", raw_root=lake)
+        raw = read_raw(spark, scan_folders(lake, f"raw/{key}"), raw_root=lake)
     cleaned = clean(raw.drop("raw_path"))
     stage = transform_day(cleaned, lake, day, report_dir=f"{work}/reports")
     appended = load_staged(spark, stage, mart, day, f"{work}/rejects")

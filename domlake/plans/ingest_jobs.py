@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domlake.operators.joins import join_small
+from domlake.sources.files import scan_folders
 from domlake.plans.tables import archives
 from domlake.sources import archives as arc
 from domlake.sources.raw_csv import audit_members, describe_schema, read_raw
@@ -128,10 +129,10 @@ def _landed_raw(spark: SparkSession, tables: str, name: str):
 def csv_scan_utf16(spark: SparkSession, tables: str) -> DataFrame:
     """Every landed CSV member read into the raw twelve-column schema, bound by header name."""
     lake = _landed_raw(spark, tables, "csv_scan_utf16")
-    return read_raw(spark, f"{lake}/raw", raw_root=lake)
+    return read_raw(spark, scan_folders(lake, "raw"), raw_root=lake)
 
 
 def schema_report(spark: SparkSession, tables: str) -> DataFrame:
     """Inferred type of every header column of every landed CSV file."""
     lake = _landed_raw(spark, tables, "schema_report")
-    return describe_schema(spark, f"{lake}/raw", raw_root=lake)
+    return describe_schema(spark, scan_folders(lake, "raw"), raw_root=lake)

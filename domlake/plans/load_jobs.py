@@ -1,8 +1,8 @@
 """Jobs that stage snapshot days and load, query and merge the mart.
 
-Each job works in a fresh run folder under the shared checkpoint folder:
-the given mart is first copied there, so the tables it was given are never
-changed.
+Each job writes the days that it loads to a fresh run folder under the shared
+checkpoint folder and returns them together with the given mart, so the tables
+it was given are never changed or copied.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,8 @@ from domlake.operators.cleaning import split_conformed
 from domlake.plans import daily
 from domlake.plans.current import latest_rows, merge_current
 from domlake.plans.tables import archives, live_cleaned, mart
-from domlake.schema import REGISTER_COLUMNS
-from domlake.sources.mart import TOP_BUILDINGS_SQL, copy_mart, load_mart, query_mart, read_mart
+from domlake.schema import MART_COLUMNS, REGISTER_COLUMNS
+from domlake.sources.mart import TOP_BUILDINGS_SQL, load_mart, query_mart, read_mart
 from domlake.sources.stage import read_stage, read_stage_days
 from domlake.workspace import run_dir
 
@@ -77,45 +77,41 @@ def stage_roundtrip_check(spark: SparkSession, tables: str) -> DataFrame:
     return result
 
 
-def _mart_copy(spark: SparkSession, tables: str, run: str) -> str:
-    path = f"{run}/mart"
-    copy_mart(mart(spark, tables), path)
-    return path
+def _mart_with(spark: SparkSession, tables: str, new: str, replaced=()) -> DataFrame:
+    """The given mart without the ``replaced`` days, and the days loaded into the mart ``new``."""
+    old = mart(spark, tables).where(~F.col("run_date").isin(*replaced)) if replaced else mart(spark, tables)
+    return old.select(*MART_COLUMNS).unionByName(read_mart(spark, new))
 
 
 def mart_load(spark: SparkSession, tables: str, run_date=LOAD_DAY) -> DataFrame:
-    """Append one day's accepted rows to (a copy of) the mart and read the mart back."""
-    run = run_dir(spark, "mart_load")
-    path = _mart_copy(spark, tables, run)
+    """Append one day's accepted rows to the mart and return the whole mart."""
+    path = f"{run_dir(spark, 'mart_load')}/mart"
     load_mart(daily.mart_day(live_cleaned(spark, tables), run_date), path, "append")
-    return read_mart(spark, path)
+    return _mart_with(spark, tables, path)
 
 
 def mart_replace_day(spark: SparkSession, tables: str, run_date=LOAD_DAY) -> DataFrame:
     """Load one day twice in replace_day mode; the mart keeps one copy of the day."""
-    run = run_dir(spark, "mart_replace_day")
-    path = _mart_copy(spark, tables, run)
+    path, day = f"{run_dir(spark, 'mart_replace_day')}/mart", daily.as_date(run_date)
     rows = daily.mart_day(live_cleaned(spark, tables), run_date)
-    load_mart(rows, path, "replace_day")
-    load_mart(rows, path, "replace_day")
-    return read_mart(spark, path)
+    load_mart(rows, path, "replace_day", [day])
+    load_mart(rows, path, "replace_day", [day])
+    return _mart_with(spark, tables, path, [day])
 
 
 def snapshot_backfill(spark: SparkSession, tables: str) -> DataFrame:
     """Replace the mart partition of every snapshot day; other dates are kept."""
     run = run_dir(spark, "snapshot_backfill")
-    path = _mart_copy(spark, tables, run)
-    daily.backfill(live_cleaned(spark, tables), path, f"{run}/rejects")
-    return read_mart(spark, path)
+    days = daily.backfill(live_cleaned(spark, tables), f"{run}/mart", f"{run}/rejects")
+    return _mart_with(spark, tables, f"{run}/mart", days)
 
 
 def stage_load_query(spark: SparkSession, tables: str, run_date=LOAD_DAY) -> DataFrame:
     """Load run: stage one day, fit and append it to the mart, list the 25 largest buildings."""
     run = run_dir(spark, "stage_load_query")
-    path = _mart_copy(spark, tables, run)
     stage = daily.transform_day(_day_rows(spark, tables, run_date), f"{run}/lake", run_date)
-    daily.load_staged(spark, stage, path, run_date, f"{run}/rejects")
-    return reports.ranked_top_buildings(read_mart(spark, path))
+    daily.load_staged(spark, stage, f"{run}/mart", run_date, f"{run}/rejects")
+    return reports.ranked_top_buildings(_mart_with(spark, tables, f"{run}/mart"))
 
 
 def mart_sql(spark: SparkSession, tables: str, sql: str = TOP_BUILDINGS_SQL, table: str = "house_mart") -> DataFrame:
@@ -144,16 +140,11 @@ def mart_upsert_current(spark: SparkSession, tables: str, run_date=MERGE_DAY) ->
 def daily_building_load(spark: SparkSession, tables: str, run_date=INBOX_DAY) -> DataFrame:
     """The daily run for one inbox day; returns the rows appended to the mart."""
     run = run_dir(spark, "daily_building_load")
-    path = _mart_copy(spark, tables, run)
-    out = daily.run_daily(spark, archives(spark, tables), f"{run}/lake", path, run_date, f"{run}/work")
-    out["top_buildings"].write.mode("overwrite").parquet(f"{run}/top_buildings")
-    return out["appended"]
+    return daily.run_daily(spark, archives(spark, tables), f"{run}/lake", f"{run}/mart", run_date, f"{run}/work")["appended"]
 
 
 def daily_top_buildings(spark: SparkSession, tables: str, run_date=INBOX_DAY) -> DataFrame:
     """The whole daily run for one inbox day, ending with the mart's ranked 25 largest buildings."""
     run = run_dir(spark, "daily_top_buildings")
-    path = _mart_copy(spark, tables, run)
-    out = daily.run_daily(spark, archives(spark, tables), f"{run}/lake", path, run_date, f"{run}/work")
-    out["top_buildings"].write.mode("overwrite").parquet(f"{run}/top_buildings")
-    return spark.read.parquet(f"{run}/top_buildings")
+    daily.run_daily(spark, archives(spark, tables), f"{run}/lake", f"{run}/mart", run_date, f"{run}/work")
+    return reports.ranked_top_buildings(_mart_with(spark, tables, f"{run}/mart"))

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from domlake.operators import quality
-from domlake.operators.cleaning import clean, conform, rejects
+from domlake.operators.cleaning import clean, conform, rejects, split_conformed
 from domlake.plans.tables import live, mart, snapshots
+from domlake.workspace import run_dir
 
 
 def duplicate_house_ids(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,9 +55,14 @@ def mart_day_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def mart_conform(spark: SparkSession, tables: str) -> DataFrame:
-    """Every cleaned row fitted to the mart's ranges, flagged accepted or not."""
-    cols = [c for c in conform(clean(snapshots(spark, tables))).columns if c not in ("source_file", "loaded_at")]
-    return conform(clean(snapshots(spark, tables))).select(*cols)
+    """Every cleaned row fitted to the mart's ranges, flagged accepted or not.
+
+    The accepted and the rejected rows are also stored as two tables.
+    """
+    cleaned, run = clean(snapshots(spark, tables)), run_dir(spark, "mart_conform")
+    for name, rows in zip(("accepted", "rejected"), split_conformed(cleaned)):
+        rows.write.parquet(f"{run}/{name}")
+    return conform(cleaned).drop("source_file", "loaded_at")
 
 
 def mart_rejects(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,18 +1,22 @@
 -- Shared CTEs (DuckDB): each file's latest load, and every raw row cleaned.
--- Year rules: leftmost 1800-2025 four-digit window, else dd.dd.yy with
--- pivot 25, else leftmost 950-999 three-digit window plus 1000.
+-- Year rules: take the first place in the text where four digits are worth
+-- 1800 to 2025; else the last two digits of the first dd.dd.yy, before 25 in
+-- this century; else the first three digits worth 950 to 999, plus 1000.
 latest_load AS (
   SELECT source_file, max(loaded_at) AS loaded_at FROM house_snapshots GROUP BY source_file
 ),
 rules AS (
   SELECT *,
-    TRY_CAST(NULLIF(regexp_extract(maintenance_year, '(18[0-9]{2}|19[0-9]{2}|200[0-9]|201[0-9]|202[0-5])', 0), '') AS INTEGER) AS y1,
-    CASE WHEN regexp_extract(maintenance_year, '[0-9]{2}\.[0-9]{2}\.([0-9]{2})', 1) <> ''
-         THEN CASE WHEN CAST(regexp_extract(maintenance_year, '[0-9]{2}\.[0-9]{2}\.([0-9]{2})', 1) AS INTEGER) < 25
-                   THEN 2000 + CAST(regexp_extract(maintenance_year, '[0-9]{2}\.[0-9]{2}\.([0-9]{2})', 1) AS INTEGER)
-                   ELSE 1900 + CAST(regexp_extract(maintenance_year, '[0-9]{2}\.[0-9]{2}\.([0-9]{2})', 1) AS INTEGER) END
-    END AS y2,
-    TRY_CAST(NULLIF(regexp_extract(maintenance_year, '9[5-9][0-9]', 0), '') AS INTEGER) + 1000 AS y3,
+    [TRY_CAST(substr(maintenance_year, i, 4) AS INTEGER) for i in range(1, length(maintenance_year) - 2)
+     if regexp_full_match(substr(maintenance_year, i, 4), '[0-9]+')
+        AND TRY_CAST(substr(maintenance_year, i, 4) AS INTEGER) BETWEEN 1800 AND 2025][1] AS y1,
+    [TRY_CAST(substr(maintenance_year, i + 6, 2) AS INTEGER) for i in range(1, length(maintenance_year) - 6)
+     if regexp_full_match(substr(maintenance_year, i, 8), '[0-9]+[.][0-9][0-9][.][0-9]+')
+        AND substr(maintenance_year, i + 2, 1) = '.'][1] AS short_year,
+    1900 + short_year + 100 * CAST(short_year < 25 AS INTEGER) AS y2,
+    1000 + [TRY_CAST(substr(maintenance_year, i, 3) AS INTEGER) for i in range(1, length(maintenance_year) - 1)
+     if regexp_full_match(substr(maintenance_year, i, 3), '[0-9]+')
+        AND TRY_CAST(substr(maintenance_year, i, 3) AS INTEGER) BETWEEN 950 AND 999][1] AS y3,
     replace(NULLIF(square, '—'), ' ', '') AS square_text,
     replace(NULLIF(population, '—'), ' ', '') AS population_text
   FROM house_snapshots

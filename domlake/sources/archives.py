@@ -9,13 +9,14 @@ small per-path decisions are made on metadata and broadcast back.
 
 import io
 import zipfile
+import zlib
 
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from domlake.operators.joins import join_small
-from domlake.sources.files import resolve
+from domlake.sources.files import resolve, scan_path
 from domlake.workspace import checkpoint
 
 DIRECTORY_SCHEMA = "archive_path string, n_members int, first_member string, member_bytes bigint, error string"
@@ -23,24 +24,32 @@ MEMBER_SCHEMA = "archive_path string, member string, content binary"
 LANDED_SCHEMA = "archive_path string, raw_path string, n_bytes bigint"
 
 
-def _open(content):
-    return zipfile.ZipFile(io.BytesIO(content))
+# What reading a damaged, encrypted or oddly packed archive can raise.
+UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, RuntimeError)
+
+
+def _first(content):
+    """Number of entries, and the first one's name and bytes (None in an empty archive)."""
+    archive = zipfile.ZipFile(io.BytesIO(content))
+    entries = archive.infolist()
+    if not entries:
+        return 0, None, None
+    if entries[0].is_dir():
+        raise ValueError("the first entry is a folder")
+    return len(entries), entries[0].filename, archive.read(entries[0])
 
 
 def _directory(batches):
-    """Central-directory facts per archive; no member is decompressed."""
+    """Entries per archive, and name and size of the first, which is read to find damage."""
     for pdf in batches:
         out = []
         for path, content in zip(pdf["archive_path"], pdf["content"]):
             try:
-                infos = _open(content).infolist()
-            except (zipfile.BadZipFile, OSError, ValueError) as exc:
+                n, name, data = _first(content)
+            except UNREADABLE as exc:
                 out.append((path, None, None, None, f"unreadable: {exc}"))
                 continue
-            if not infos:
-                out.append((path, 0, None, None, "empty"))
-            else:
-                out.append((path, len(infos), infos[0].filename, infos[0].file_size, None))
+            out.append((path, n, name, len(data), None) if n else (path, 0, None, None, "empty"))
         yield pd.DataFrame(out, columns=["archive_path", "n_members", "first_member", "member_bytes", "error"])
 
 
@@ -50,12 +59,11 @@ def _first_members(batches):
         out = []
         for path, content in zip(pdf["archive_path"], pdf["content"]):
             try:
-                zf = _open(content)
-                infos = zf.infolist()
-                if infos:
-                    out.append((path, infos[0].filename, zf.read(infos[0])))
-            except (zipfile.BadZipFile, OSError, ValueError):
+                n, name, data = _first(content)
+            except UNREADABLE:
                 continue
+            if n:
+                out.append((path, name, data))
         yield pd.DataFrame(out, columns=["archive_path", "member", "content"])
 
 
@@ -145,12 +153,11 @@ def _writer(root: str):
         for pdf in batches:
             out = []
             for path, content, raw_path in zip(pdf["archive_path"], pdf["content"], pdf["raw_path"]):
-                zf = _open(content)
-                data = zf.read(zf.infolist()[0])
-                full = f"{base}/{raw_path}"
-                filesystem.create_dir(full.rsplit("/", 1)[0], recursive=True)
-                with filesystem.open_output_stream(full) as f:
-                    f.write(data)
+                data = _first(content)[2]
+                for name in dict.fromkeys([raw_path, scan_path(raw_path)]):
+                    filesystem.create_dir(f"{base}/{name}".rsplit("/", 1)[0], recursive=True)
+                    with filesystem.open_output_stream(f"{base}/{name}") as f:
+                        f.write(data)
                 out.append((path, raw_path, len(data)))
             yield pd.DataFrame(out, columns=["archive_path", "raw_path", "n_bytes"])
 
@@ -170,7 +177,10 @@ def land_raw(archives: DataFrame, root: str):
     # means the archives' bytes are opened for their directories once, not
     # once for the writes and again for the returned plan.
     plan = checkpoint(landing_plan(archives))
-    winners = plan.where("wins").select("archive_path", "raw_path")
-    to_write = join_small(archives.select("archive_path", "content"), winners, "archive_path")
-    manifest = to_write.mapInPandas(_writer(root), LANDED_SCHEMA)
-    return plan, manifest
+    return plan, write_members(archives, plan.where("wins"), root)
+
+
+def write_members(archives: DataFrame, chosen: DataFrame, root: str) -> DataFrame:
+    """Write the first members of the ``chosen`` archives to their raw_path; one row per file written."""
+    to_write = join_small(archives.select("archive_path", "content"), chosen.select("archive_path", "raw_path"), "archive_path")
+    return to_write.mapInPandas(_writer(root), LANDED_SCHEMA)

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from domlake.schema import MART_COLUMNS, MART_SCHEMA
 from domlake.sources.files import exists
+from domlake.sources.partitioned import empty_partitions
 
 # The mart's standard query: addresses of the 25 largest buildings above 60
 # square metres.  NaN is not greater than 60 and ties in area go to the
@@ -30,11 +31,12 @@ def create_mart(spark: SparkSession, path: str) -> None:
     spark.createDataFrame([], MART_SCHEMA).write.partitionBy("run_date").parquet(path)
 
 
-def load_mart(df: DataFrame, path: str, mode: str = "append") -> None:
+def load_mart(df: DataFrame, path: str, mode: str = "append", days=()) -> None:
     """Write mart rows (``MART_COLUMNS``) into the mart at ``path``.
 
     ``mode`` is ``append`` (add every row, repeats kept) or ``replace_day``
-    (overwrite only the run_date partitions present in ``df``).  Rows are
+    (overwrite only the run_date partitions present in ``df``, and those of
+    ``days``, which are left empty if ``df`` has no rows for them).  Rows are
     range-partitioned on (run_date, house_id) and sorted within each task,
     so every stored file covers one contiguous, sorted house_id range.
     """
@@ -47,6 +49,7 @@ def load_mart(df: DataFrame, path: str, mode: str = "append") -> None:
         writer.mode("append").parquet(path)
     else:
         writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
+        empty_partitions(df.select(*MART_COLUMNS), path, ["run_date"], [(day,) for day in days])
 
 
 def read_mart(spark: SparkSession, path: str) -> DataFrame:
@@ -66,4 +69,4 @@ def query_mart(mart: DataFrame, sql: str = TOP_BUILDINGS_SQL, table: str = "hous
     the query share one configurable table name.
     """
     mart.createOrReplaceTempView(table)
-    return mart.sparkSession.sql(sql.format(table=table))
+    return mart.sparkSession.sql(sql.replace("{table}", table))

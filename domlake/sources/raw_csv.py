@@ -19,6 +19,7 @@ than one huge one.
 import codecs
 import csv
 import io
+import re
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +28,10 @@ from pyspark.sql import functions as F
 from domlake.functions.cleaning import FLOAT_PATTERN
 from domlake.operators.joins import join_small
 from domlake.schema import RAW_SCHEMA, REGISTER_COLUMNS
-from domlake.sources.files import resolve
+from domlake.sources.files import PLAIN, RAW, resolve
+from domlake.workspace import checkpoint
 
 ENCODING = "UTF-16"
-# Fields read by position from every line.  Wider than the twelve register
-# columns, so a header with extra columns still finds every register column;
-# fields beyond the header's own width are ignored.
-WIDTH = 32
-POSITIONAL = [f"_c{i}" for i in range(WIDTH)]
 HEADER_SCHEMA = "file string, header array<string>"
 
 # Probe size for a header line; grows until a line break is found.
@@ -62,6 +59,16 @@ def csv_options(encoding: str = ENCODING, escape: str = '"', line_end: str = LIN
     }
 
 
+def _records(text: str):
+    """The records of a CSV text, whose fields may have any length.
+
+    A line feed or carriage return alone does not end a row, so it is replaced
+    by a character that means nothing to the parser.
+    """
+    csv.field_size_limit((1 << 31) - 1)
+    return csv.reader(io.StringIO(re.sub(r"\r(?!\n)|(?<!\r)\n", "\ufffd", text), newline=""))
+
+
 def _probe_headers(encoding: str):
     def probe(batches):
         for pdf in batches:
@@ -74,11 +81,10 @@ def _probe_headers(encoding: str):
                     while True:
                         data = f.read_at(min(size, total), 0)
                         text = codecs.decode(data[: len(data) - len(data) % 2], encoding.lower(), errors="replace")
-                        if "\n" in text or "\r" in text or len(data) >= total:
+                        if LINE_END in text or len(data) >= total:
                             break
                         size *= 4
-                line = text.replace("\r\n", "\n").replace("\r", "\n").split("\n", 1)[0]
-                header = next(csv.reader([line]), [])
+                header = next(_records(text.split(LINE_END, 1)[0]), [])
                 out.append((path, header))
             yield pd.DataFrame(out, columns=["file", "header"])
 
@@ -95,8 +101,14 @@ def read_headers(spark: SparkSession, paths, encoding: str = ENCODING) -> DataFr
     return list_files(spark, paths).mapInPandas(_probe_headers(encoding), HEADER_SCHEMA)
 
 
-def _positional(spark: SparkSession, paths, encoding: str, escape: str) -> DataFrame:
-    schema = ", ".join(f"{c} string" for c in POSITIONAL)
+def _width(headers: DataFrame) -> int:
+    """Fields of the widest header; later fields of a line belong to no column."""
+    return max(headers.agg(F.max(F.size("header"))).first()[0] or 0, 1)
+
+
+def _positional(spark: SparkSession, paths, encoding: str, escape: str, width: int) -> DataFrame:
+    columns = [f"_c{i}" for i in range(width)]
+    schema = ", ".join(f"{c} string" for c in columns)
     return (
         spark.read.schema(schema)
         .options(**csv_options(encoding, escape))
@@ -104,7 +116,7 @@ def _positional(spark: SparkSession, paths, encoding: str, escape: str) -> DataF
         .option("enforceSchema", "true")
         .option("recursiveFileLookup", "true")
         .csv(paths)
-        .select(file_path().alias("file"), F.array(*POSITIONAL).alias("_fields"))
+        .select(file_path().alias("file"), F.array(*columns).alias("_fields"))
     )
 
 
@@ -127,8 +139,8 @@ def read_raw(
     the day, ``partitions`` spreads the parsed rows over that many tasks for
     the work that follows (one round-robin shuffle).
     """
-    rows = _positional(spark, paths, encoding, escape)
-    headers = read_headers(spark, paths, encoding)
+    headers = checkpoint(read_headers(spark, paths, encoding))
+    rows = _positional(spark, paths, encoding, escape, _width(headers))
     bound = join_small(rows, headers, "file")
     cols = []
     for field in RAW_SCHEMA.fields:
@@ -154,7 +166,9 @@ def _relative(file_col, root):
     _, root_path = resolve(root)
     marker = "/" + root_path.strip("/") + "/"
     start = F.instr(file_col, marker)
-    return F.when(start > 0, F.substr(file_col, start + F.lit(len(marker)))).otherwise(file_col)
+    below = F.when(start > 0, F.substr(file_col, start + F.lit(len(marker)))).otherwise(file_col)
+    named = F.concat(F.lit(RAW), F.replace(F.substr(below, F.lit(len(PLAIN) + 1)), F.lit("/+"), F.lit("/")))
+    return F.when(below.startswith(PLAIN), named).otherwise(below)
 
 
 INT_PATTERN = r"^[+-]?[0-9]+\z"
@@ -167,9 +181,11 @@ def describe_schema(spark: SparkSession, paths, encoding: str = ENCODING, escape
     every non-empty value of the column in that file; a column without any
     value is string.  One aggregation per file computes all columns' flags.
     """
-    rows = _positional(spark, paths, encoding, escape)
+    found = checkpoint(read_headers(spark, paths, encoding))
+    width = _width(found)
+    rows = _positional(spark, paths, encoding, escape, width)
     aggs = []
-    for i in range(WIDTH):
+    for i in range(width):
         v = F.get(F.col("_fields"), i)
         is_int = v.rlike(INT_PATTERN) & v.try_cast("int").isNotNull()
         is_long = v.rlike(INT_PATTERN) & v.try_cast("bigint").isNotNull()
@@ -193,12 +209,12 @@ def describe_schema(spark: SparkSession, paths, encoding: str = ENCODING, escape
                     .otherwise("string")
                     .alias("type"),
                 )
-                for i in range(WIDTH)
+                for i in range(width)
             ]
         )
     )
     typed = flags.select("file", per_col.alias("c")).select("file", "c.*")
-    headers = read_headers(spark, paths, encoding).select("file", F.posexplode("header").alias("_pos", "name"))
+    headers = found.select("file", F.posexplode("header").alias("_pos", "name"))
     headers = headers.select("file", (F.col("_pos") + 1).alias("position"), "name")
     out = headers.join(typed, ["file", "position"], "left").withColumn("type", F.coalesce("type", F.lit("string")))
     return out.select(_relative(F.col("file"), raw_root).alias("raw_path"), F.col("position").cast("int"), "name", "type")
@@ -208,9 +224,9 @@ def audit_text(data: bytes, expected=REGISTER_COLUMNS, encoding: str = ENCODING)
     """Line statistics of one CSV member's bytes.
 
     Returns (n_rows, n_short, n_long, n_empty, n_blank, header_reordered);
-    line breaks inside quoted fields do not split lines.
+    only CRLF outside quotes ends a line.
     """
-    reader = csv.reader(io.StringIO(data.decode(encoding.lower()), newline=""))
+    reader = _records(data.decode(encoding.lower(), errors="replace"))
     header = next(reader, [])
     n_rows = n_short = n_long = n_empty = n_blank = 0
     width = len(header)
@@ -235,10 +251,7 @@ def _audit_members(batches):
     for pdf in batches:
         out = []
         for path, content in zip(pdf["archive_path"], pdf["content"]):
-            try:
-                out.append((path, *audit_text(content)))
-            except (UnicodeDecodeError, csv.Error):
-                out.append((path, None, None, None, None, None, None))
+            out.append((path, *audit_text(content)))
         yield pd.DataFrame(out, columns=["archive_path", "n_rows", "n_short", "n_long", "n_empty", "n_blank", "header_reordered"])
 
 

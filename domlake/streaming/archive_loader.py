@@ -2,12 +2,11 @@
 
 Per micro-batch of archive rows:
 
-1. each archive's first member is landed in the raw zone (the later received
-   archive of a shared ``raw/yyyyMMdd/<member>`` path holds the file);
-2. the batch's archives are appended to a ledger under the batch's id;
-3. for each (day, member) the ledger's latest received archive is the
-   winner; the batch's winners are read as CSV, cleaned and fitted, and
-   their accepted rows replace the mart partition (run_date, load_key) of
+1. the batch's archives are appended to a ledger under the batch's id;
+2. for each ``raw/yyyyMMdd/<member>`` path the ledger's latest received archive
+   is the winner, and only winners are landed in the raw zone;
+3. the batch's winners are read as CSV, cleaned and fitted, and
+   their accepted rows, if any, replace the mart partition (run_date, load_key) of
    that member, so a later archive with the same name replaces the earlier
    one's rows instead of adding to them, and a replayed batch rewrites the
    same partitions;
@@ -28,6 +27,7 @@ from domlake.operators.cleaning import clean, split_conformed
 from domlake.operators.joins import join_small
 from domlake.schema import MART_COLUMNS, MART_SCHEMA, REGISTER_COLUMNS
 from domlake.sources import archives as arc
+from domlake.sources.files import scan_files
 from domlake.sources.partitioned import replace_partitions
 from domlake.sources.raw_csv import read_raw
 
@@ -35,8 +35,8 @@ INITIAL = "initial"
 
 
 def load_key(member: str = "first_member"):
-    """A path-safe key for a member name: 'm' and 16 hex digits of its SHA-256."""
-    return F.concat(F.lit("m"), F.substr(F.sha2(F.col(member), 256), F.lit(1), F.lit(16)))
+    """A path-safe key for a member name: 'm' and its SHA-256."""
+    return F.concat(F.lit("m"), F.sha2(F.col(member), 256))
 
 
 def seed_mart(mart: DataFrame, path: str) -> None:
@@ -47,10 +47,8 @@ def seed_mart(mart: DataFrame, path: str) -> None:
 def _batch_writer(lake: str, mart: str, state: str):
     def write(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        plan, manifest = arc.land_raw(batch, lake)
-        plan = plan.withColumn("batch_id", F.lit(batch_id)).withColumn("load_key", load_key())
+        plan = arc.landing_plan(batch).withColumn("batch_id", F.lit(batch_id)).withColumn("load_key", load_key())
         replace_partitions(plan, f"{state}/ledger", "batch_id")
-        manifest.write.mode("overwrite").parquet(f"{state}/manifests/batch_id={batch_id}")
         ledger = spark.read.parquet(f"{state}/ledger")
         mine = ledger.where(F.col("batch_id") == batch_id)
         mine.where(F.col("status") != "landed").select("archive_path", "first_member", "status").write.mode(
@@ -61,16 +59,17 @@ def _batch_writer(lake: str, mart: str, state: str):
             F.max(F.struct("received_at", "archive_path"))["archive_path"].alias("archive_path")
         )
         todo = join_small(mine.where(F.col("status") == "landed"), winners, ["snapshot_date", "raw_path", "archive_path"], "left_semi")
+        arc.write_members(batch, todo, lake).write.mode("overwrite").parquet(f"{state}/manifests/batch_id={batch_id}")
         todo = todo.select("raw_path", "snapshot_date", "load_key").collect()
         if not todo:
             return
-        paths = [f"{lake}/{r.raw_path}" for r in todo]
+        loads = [(r.snapshot_date, r.load_key) for r in todo]
         keys = spark.createDataFrame([(r.raw_path, r.snapshot_date, r.load_key) for r in todo], "raw_path string, run_date date, load_key string")
-        raw = read_raw(spark, paths, raw_root=lake)
+        raw = read_raw(spark, scan_files(lake, [r.raw_path for r in todo]), raw_root=lake)
         cleaned = join_small(clean(raw), keys, "raw_path")
         accepted, rejected = split_conformed(cleaned)
-        replace_partitions(rejected, f"{state}/rejects", "run_date", "load_key")
-        replace_partitions(accepted.select(*REGISTER_COLUMNS, "run_date", "load_key"), mart, "run_date", "load_key")
+        replace_partitions(rejected, f"{state}/rejects", "run_date", "load_key", keys=loads)
+        replace_partitions(accepted.select(*REGISTER_COLUMNS, "run_date", "load_key"), mart, "run_date", "load_key", keys=loads)
 
     return write
 
