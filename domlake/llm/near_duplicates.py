@@ -12,7 +12,8 @@ list of a hash, every node is first compared with the node whose hashes are the
 most common, which among edited copies is the one nearest to their original.
 A list of copies so gives as many pairs as it has members.  Nodes of lists that
 then still hold several components are looked up again, by the rarest fifth of
-their whole sets, which no link between components can evade.  Every pair is
+their whole sets, which no link between components can evade: first each with
+the middle of its list, then with all of other components.  Every pair is
 confirmed on the whole sets.
 """
 
@@ -26,6 +27,7 @@ from pyspark.sql.functions import arrow_udf
 
 from domlake.llm.arrays import mix, shingles, slices
 from domlake.llm.components import components
+from domlake.operators.joins import semi_join_small
 from domlake.workspace import checkpoint
 
 KEPT = 32
@@ -109,30 +111,51 @@ def _rare_keys(nodes: DataFrame, hashes: str, share: float) -> DataFrame:
 
 
 def _whole_sets(texts: DataFrame, nodes: DataFrame, width: int) -> DataFrame:
-    return texts.join(nodes, "node", "left_semi").select("node", _whole_set(F.col("text"), width).alias("set"))
+    """Shingle sets of the texts of some nodes; texts are only shuffled if the nodes are too many to broadcast."""
+    return semi_join_small(texts, nodes, ["node"]).select("node", _whole_set(F.col("text"), width).alias("set"))
 
 
-def _rest(keys: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs of nodes from different components that may be similar enough, for lists that hold several.
+def _with_middle(keys: DataFrame, *columns: str) -> DataFrame:
+    """``keys`` with the struct ``middle`` of the node in each key's list whose hashes are the most common."""
+    middle = keys.groupBy("key").agg(F.max_by(F.struct("node", *columns), F.struct("weight", "node")).alias("middle"))
+    return keys.join(middle, "key").where(F.col("node") != F.col("middle.node"))
 
-    At the rarest hash that two nodes share, what is left of either set must
-    suffice for the whole overlap.
+
+def _pair(x: str, y: str) -> list[Column]:
+    return [F.least(x, y).alias("a"), F.greatest(x, y).alias("b")]
+
+
+def _room(left: Column, sizes: Column, percent: int) -> Column:
+    """Whether ``left`` hashes can make up the overlap that two sets of together ``sizes`` need."""
+    return (100 + percent) * left >= percent * sizes
+
+
+def _keys_of_mixed(keys: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """Keys from the whole sets of all nodes in lists that hold several components.
+
+    left counts the hashes of a node from the key on, in order of rarity.  At
+    the rarest hash that two nodes share, it must suffice for their overlap.
     """
     mixed = keys.groupBy("key").agg(F.min("component").alias("x"), F.max("component").alias("y")).where("x < y").select("key")
-    nodes = checkpoint(keys.join(mixed, "key", "left_semi").select("node", "size", "component").distinct())
-    sets = nodes.join(_whole_sets(texts, nodes, width), "node")
-    again = checkpoint(_rare_keys(sets, "set", percent / 100).select("key", "node", "size", "component", (F.col("size") - F.col("rank")).alias("left")))
-    a, b = (again.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "component", "left")]) for x in "ab")
+    nodes = checkpoint(keys.join(mixed, "key", "left_semi").select("node", "size").distinct())
+    sets = checkpoint(nodes.join(_whole_sets(texts, nodes.select("node"), width), "node"))
+    found = _rare_keys(sets, "set", percent / 100)
+    return checkpoint(found.select("key", "node", "size", "weight", (F.col("size") - F.col("rank")).alias("left")))
+
+
+def _rest(keys: DataFrame, percent: int) -> DataFrame:
+    """Pairs of nodes with a common key from different components."""
+    a, b = (keys.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "component", "left")]) for x in "ab")
     close = (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
-    close &= (100 + percent) * F.least("left_a", "left_b") >= percent * (F.col("size_a") + F.col("size_b"))
-    return a.join(b, "key").where(close).select(F.col("node_a").alias("a"), F.col("node_b").alias("b"))
+    close &= _room(F.least("left_a", "left_b"), F.col("size_a") + F.col("size_b"), percent)
+    return a.join(b, "key").where(close).select(*_pair("node_a", "node_b"))
 
 
 def _confirmed(pairs: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
     """Those of the pairs (a, b) of node ids whose whole shingle sets are similar enough."""
     pairs = checkpoint(pairs.distinct())
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    sets = _whole_sets(texts, wanted, width)
+    wanted = checkpoint(pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct())
+    sets = checkpoint(_whole_sets(texts, wanted, width))
     side = lambda name: sets.select(F.col("node").alias(name), F.col("set").alias(f"set_{name}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     union = F.size("set_a") + F.size("set_b") - both
@@ -156,17 +179,19 @@ def near_duplicates(docs: DataFrame, doc_id: str = "doc_id", text: str = "text",
     classes = checkpoint(classes)
     keys = checkpoint(_rare_keys(classes.select(F.col("least").alias("node"), "size", "kept"), "kept", SHARED))
 
-    middle = F.max_by(F.struct("node", "kept"), F.struct("weight", "node")).alias("middle")
-    stars = keys.join(keys.groupBy("key").agg(middle), "key").where(F.col("node") != F.col("middle.node"))
-    stars = stars.withColumn("other", F.col("middle.kept")).where(_similar("kept", "other", SHARED))
-    stars = stars.select(F.least("node", "middle.node").alias("a"), F.greatest("node", "middle.node").alias("b"))
-    links = _confirmed(stars, texts, width, percent)
+    stars = _with_middle(keys, "kept").withColumn("other", F.col("middle.kept")).where(_similar("kept", "other", SHARED))
+    links = _confirmed(stars.select(*_pair("node", "middle.node")), texts, width, percent)
     found = components(links)
 
-    labelled = keys.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    more = _confirmed(_rest(labelled, texts, width, percent), texts, width, percent)
-    if not more.isEmpty():
-        found = components(links.union(more))
+    label = lambda x: x.join(found, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    keys = _keys_of_mixed(label(keys), texts, width, percent)
+    stars = _with_middle(label(keys), "size", "component", "left").where(F.col("component") != F.col("middle.component"))
+    stars = stars.where(_room(F.least("left", "middle.left"), F.col("size") + F.col("middle.size"), percent))
+    links = links.union(_confirmed(stars.select(*_pair("node", "middle.node")), texts, width, percent))
+    found = components(links)
+    rest = _confirmed(_rest(label(keys), percent), texts, width, percent)
+    if not rest.isEmpty():
+        found = components(links.union(rest))
 
     members = sketched.join(classes.select(*same, "least"), same, "left").join(found, F.col("least") == found["node"], "left")
     return members.select(
