@@ -48,15 +48,17 @@ def _places(parents: DataFrame) -> DataFrame:
     """For each answering message its parent, the message that began it all, and the number of steps to that.
 
     Each pass doubles the steps that are known, so a chain of n replies takes
-    log2(n) passes.
+    log2(n) passes, and messages that have arrived leave the search.
     """
-    places = checkpoint(parents.select("*", F.col("parent").alias("root"), F.lit(1).alias("depth")))
-    while True:
+    moving = places = checkpoint(parents.select("*", F.col("parent").alias("root"), F.lit(1).alias("depth")))
+    done = places.limit(0)
+    while not moving.isEmpty():
         above = places.select("thread", F.col("message").alias("root"), F.col("root").alias("next"), F.col("depth").alias("more"))
-        joined = checkpoint(places.join(above, ["thread", "root"], "left"))
-        if joined.where("next IS NOT NULL").isEmpty():
-            return places
-        places = joined.select("thread", "message", "parent", F.coalesce("next", "root").alias("root"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+        joined = checkpoint(moving.join(above, ["thread", "root"], "left"))
+        done = done.union(joined.where("next IS NULL").select(places.columns))
+        moving = joined.where("next IS NOT NULL").select("thread", "message", "parent", F.col("next").alias("root"), (F.col("depth") + F.col("more")).alias("depth"))
+        places = done.union(moving)
+    return places
 
 
 def reply_order(messages: DataFrame, thread: str = "conv_id", message: str = "turn", text: str = "text") -> DataFrame:
