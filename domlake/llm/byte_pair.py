@@ -200,7 +200,9 @@ class BytePairs(dict):
         return b"".join(map(self.tokens.__getitem__, ids.tolist()))
 
 
-vocabulary = functools.lru_cache(maxsize=2)(BytePairs)
+@functools.lru_cache(maxsize=2)
+def vocabulary(path: str) -> BytePairs:
+    return BytePairs(path)
 
 
 def _batches(texts: pa.Array) -> Iterator[list[str]]:

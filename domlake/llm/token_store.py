@@ -56,7 +56,9 @@ class WordEncoder(dict):
         return np.fromiter((i for w in words for i in self[w]), np.uint32)
 
 
-encoder = functools.lru_cache(maxsize=2)(WordEncoder)
+@functools.lru_cache(maxsize=2)
+def encoder(path: str) -> WordEncoder:
+    return WordEncoder(path)
 
 
 def _grouped(batches: Iterator[pa.RecordBatch], words: WordEncoder, end_id: int) -> Iterator[tuple[list, list]]:
