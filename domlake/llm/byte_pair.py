@@ -21,7 +21,7 @@ from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
 BATCH_CHARS = 1 << 20
-CACHED_SLICES = 600_000
+CACHED_SLICES = 300_000
 SHORT_SLICE = 200
 
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
