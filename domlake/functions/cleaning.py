@@ -44,10 +44,9 @@ TRUNCATED_HIGH = 999
 # A dd.mm.yy shape: two digits, a dot, two digits, a dot, two digits.
 SHORT_DATE_PATTERN = r"([0-9]{2})\.([0-9]{2})\.([0-9]{2})"
 
-# A decimal floating-point number after the grouping spaces are removed:
-# optional sign, digits with an optional fraction where one side may be
-# empty, an optional exponent; or NaN / Infinity with an optional sign.
-FLOAT_PATTERN = r"^(?:[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|[+-]?NaN|[+-]?Infinity)\z"
+# Signs that numbers are written with, between control characters.  Other texts
+# (words, decimal commas, no-break spaces) are not worth the slow failure of a cast.
+NUMBER_SIGNS_PATTERN = r"^[\x00-\x1f]*[0-9A-Za-z.+-]+[\x00-\x1f]*\z"
 
 # An integer with an optional fraction to be cut off; group 1 is the integer part.
 INTEGER_PART_PATTERN = r"^([+-]?[0-9]+)(?:\.[0-9]*)?\z"
@@ -161,13 +160,14 @@ def _ungrouped(c: Column, token: str) -> Column:
 
 
 def parse_grouped_double(c, token: str = PLACEHOLDER) -> Column:
-    """Area text to double: drop U+0020 spaces, then read a decimal number.
+    """Area text to double: drop U+0020 spaces, then read a number as Spark's cast does.
 
-    ``1 234.50`` gives 1234.5, ``0.7e3`` 700, ``NaN`` and ``Infinity`` keep
-    their meaning; a decimal comma, a no-break space or a word gives NULL.
+    ``1 234.50`` gives 1234.5, ``0.7e3`` 700, ``1.5d`` 1.5, ``0x1.8p3`` 12, and
+    ``inf`` and ``nan`` keep their meaning; control characters around the number
+    are ignored.  A decimal comma, a no-break space or a word gives NULL.
     """
     s = _ungrouped(_as_col(c), token)
-    return F.when(s.rlike(FLOAT_PATTERN), s.try_cast("double"))
+    return F.when(s.rlike(NUMBER_SIGNS_PATTERN), s.try_cast("double"))
 
 
 def parse_grouped_int(c, token: str = PLACEHOLDER) -> Column:

@@ -9,7 +9,7 @@ group into one task, so a region holding a large share of rows is harmless.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from domlake.functions.cleaning import decade
+from domlake.functions.cleaning import decade, fold_region
 from domlake.operators.cleaning import all_null, area_above, require
 from domlake.schema import REGISTER_COLUMNS
 
@@ -218,3 +218,48 @@ def residents_by_region(df: DataFrame, by=DAY, key: str = "region", col: str = "
         F.sum(F.col(col).cast("bigint")).alias("total_population"),
         rounded_mean(col).alias("mean_population"),
     )
+
+
+def top_houses_by_population(df: DataFrame, n: int = 10, by=DAY, key: str = "region") -> DataFrame:
+    """The ``n`` buildings with the most residents per group and region, numbered from 1.
+
+    A house counts once, with its greatest population and the least address
+    among its rows with it.  Ties go to the least address (NULL first), then to
+    the least house_id.  Spark keeps the best ``n`` of each region before it
+    shuffles, so a region with very many buildings does no harm.
+    """
+    keys = _keys(by, key)
+    best = F.min(F.struct((-F.col("population")).alias("less"), "address"))
+    houses = require(df, key, "population").groupBy(*keys, "house_id").agg(best.alias("best"))
+    houses = houses.select(*keys, "house_id", "best.address", (-F.col("best.less")).alias("population"))
+    order = [F.col("population").desc(), F.col("address").asc_nulls_first(), F.col("house_id").asc()]
+    ranks = houses.withColumn("rank", F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    return ranks.where(F.col("rank") <= n).select(*keys, "rank", "house_id", "address", "population")
+
+
+def housing_stock(df: DataFrame) -> DataFrame:
+    """Rows, floor area, residents and area per resident of the country, each region and each locality, per day.
+
+    Names are folded, so that spellings of one place add up; this is done on
+    sums per spelling, not on every row.  Areas count if finite and above 0;
+    area_per_resident takes only rows that have both an area and residents.
+    """
+    area = F.when((F.col("square") > 0) & (F.col("square") < float("inf")), F.col("square"))
+    people = F.col("population").cast("bigint")
+    sums = {
+        "n_rows": F.lit(1),
+        "total_area": area,
+        "residents": people,
+        "shared_area": F.when(people.isNotNull(), area),
+        "sharing": F.when(area.isNotNull(), people),
+    }
+    spelled = df.groupBy("snapshot_date", "region", "locality_name").agg(*[F.sum(value).alias(name) for name, value in sums.items()])
+    places = spelled.withColumns({c: fold_region(c) for c in ("region", "locality_name")})
+    levels = [["snapshot_date"], ["snapshot_date", "region"], ["snapshot_date", "region", "locality_name"]]
+    totals = places.groupingSets(levels, *levels[-1]).agg(F.grouping_id().alias("summed_up"), *[F.sum(name).alias(name) for name in sums])
+    return totals.select(
+        "snapshot_date",
+        F.when(F.col("summed_up") == 0, "locality").when(F.col("summed_up") == 1, "region").otherwise("country").alias("level"),
+        "region", "locality_name", "n_rows", "total_area", "residents",
+        (F.col("shared_area") / F.nullif("sharing", F.lit(0))).alias("area_per_resident"),
+    )

@@ -119,6 +119,19 @@ def mart_sql(spark: SparkSession, tables: str, sql: str = TOP_BUILDINGS_SQL, tab
     return query_mart(mart(spark, tables), sql, table)
 
 
+def mart_repair(spark: SparkSession, tables: str) -> DataFrame:
+    """The mart without the exact repeats that retried appends left within a day.
+
+    The repaired mart is stored, and beside it the number of removed rows per run_date.
+    """
+    run, given = run_dir(spark, "mart_repair"), mart(spark, tables)
+    load_mart(given.select(*MART_COLUMNS).distinct(), f"{run}/mart")
+    repaired = read_mart(spark, f"{run}/mart")
+    rows = given.select("run_date", F.lit(1).alias("n")).union(repaired.select("run_date", F.lit(-1)))
+    rows.groupBy("run_date").agg(F.sum("n").alias("n_removed")).write.parquet(f"{run}/removed")
+    return repaired
+
+
 def mart_upsert_current(spark: SparkSession, tables: str, run_date=MERGE_DAY) -> DataFrame:
     """Merge one snapshot day into the current table built from the mart.
 

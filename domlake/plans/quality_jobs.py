@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from domlake.operators import quality
 from domlake.operators.cleaning import clean, conform, rejects, split_conformed
-from domlake.plans.tables import live, mart, snapshots
+from domlake.operators.history import house_versions
+from domlake.operators.same_buildings import same_buildings
+from domlake.plans.tables import live, live_cleaned, mart, snapshots
 from domlake.workspace import run_dir
 
 
@@ -68,3 +70,20 @@ def mart_conform(spark: SparkSession, tables: str) -> DataFrame:
 def mart_rejects(spark: SparkSession, tables: str) -> DataFrame:
     """Cleaned rows the mart cannot take, with the reason."""
     return rejects(clean(snapshots(spark, tables))).select("house_id", "snapshot_date", "source_file", "loaded_at", "reason")
+
+
+def house_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of every building's values, with the days between which it held.
+
+    Houses and days with differing rows are stored as a table of conflicts.
+    """
+    accepted, _ = split_conformed(live_cleaned(spark, tables))
+    versions, conflicts = house_versions(accepted, snapshots(spark, tables))
+    conflicts.write.parquet(f"{run_dir(spark, 'house_history')}/conflicts")
+    return versions
+
+
+def same_building_ids(spark: SparkSession, tables: str) -> DataFrame:
+    """Houses registered under several ids, by shared address, with one common id for each group."""
+    accepted, _ = split_conformed(live_cleaned(spark, tables))
+    return same_buildings(accepted)

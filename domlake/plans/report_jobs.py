@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domlake.operators import reports, sketches
-from domlake.operators.cleaning import clean, conform, larger_than, require
+from domlake.operators.cleaning import clean, conform, larger_than, require, split_conformed
 from domlake.plans.tables import live_cleaned, mart, snapshots
 
 
@@ -128,3 +128,15 @@ def mart_region_trend(spark: SparkSession, tables: str) -> DataFrame:
 def region_population(spark: SparkSession, tables: str) -> DataFrame:
     """Residents per day and region, counted on values the mart accepts (0-65,535)."""
     return reports.residents_by_region(conform(live_cleaned(spark, tables)))
+
+
+def region_top_houses_by_population(spark: SparkSession, tables: str, n: int = 10) -> DataFrame:
+    """Per day and region, the ``n`` buildings with the most residents, for housing-density reports."""
+    accepted, _ = split_conformed(live_cleaned(spark, tables))
+    return reports.top_houses_by_population(accepted, n)
+
+
+def housing_stock_rollup(spark: SparkSession, tables: str) -> DataFrame:
+    """Per day, buildings, floor area and residents of the country, its regions and localities."""
+    accepted, _ = split_conformed(live_cleaned(spark, tables))
+    return reports.housing_stock(accepted)

@@ -2,6 +2,7 @@
 -- Year rules: take the first place in the text where four digits are worth
 -- 1800 to 2025; else the last two digits of the first dd.dd.yy, before 25 in
 -- this century; else the first three digits worth 950 to 999, plus 1000.
+-- Areas in hexadecimal, which tests of the cleaning rules cover, are not read here.
 latest_load AS (
   SELECT source_file, max(loaded_at) AS loaded_at FROM house_snapshots GROUP BY source_file
 ),
@@ -17,7 +18,7 @@ rules AS (
     1000 + [TRY_CAST(substr(maintenance_year, i, 3) AS INTEGER) for i in range(1, length(maintenance_year) - 1)
      if regexp_full_match(substr(maintenance_year, i, 3), '[0-9]+')
         AND TRY_CAST(substr(maintenance_year, i, 3) AS INTEGER) BETWEEN 950 AND 999][1] AS y3,
-    replace(NULLIF(square, '—'), ' ', '') AS square_text,
+    regexp_replace(replace(NULLIF(square, '—'), ' ', ''), '^[\x00-\x1f]+|[\x00-\x1f]+$', '', 'g') AS square_text,
     replace(NULLIF(population, '—'), ' ', '') AS population_text
   FROM house_snapshots
 ),
@@ -25,8 +26,11 @@ cleaned_all AS (
   SELECT
     house_id, latitude, longitude,
     CAST(COALESCE(y1, y2, y3) AS INTEGER) AS maintenance_year,
-    CASE WHEN regexp_full_match(square_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?|[+-]?NaN|[+-]?Infinity')
-         THEN TRY_CAST(square_text AS DOUBLE) END AS square,
+    CASE WHEN regexp_full_match(square_text, '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[dfDF]?')
+         THEN TRY_CAST(rtrim(square_text, 'dfDF') AS DOUBLE)
+         WHEN regexp_full_match(lower(square_text), '[+]?inf(inity)?') THEN CAST('inf' AS DOUBLE)
+         WHEN regexp_full_match(lower(square_text), '-inf(inity)?') THEN CAST('-inf' AS DOUBLE)
+         WHEN lower(square_text) = 'nan' OR square_text IN ('+NaN', '-NaN') THEN CAST('nan' AS DOUBLE) END AS square,
     TRY_CAST(NULLIF(regexp_extract(population_text, '^([+-]?[0-9]+)(\.[0-9]*)?$', 1), '') AS INTEGER) AS population,
     region, locality_name, address, full_address,
     TRY_CAST(NULLIF(regexp_extract(communal_service_id, '^([0-9]+(\.[0-9]+)?)(\r\n|[\n\r\x{85}\x{2028}\x{2029}])?$', 1), '') AS DOUBLE) AS communal_service_id,

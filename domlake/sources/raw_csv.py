@@ -25,7 +25,6 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from domlake.functions.cleaning import FLOAT_PATTERN
 from domlake.operators.joins import join_small
 from domlake.schema import RAW_SCHEMA, REGISTER_COLUMNS
 from domlake.sources.files import PLAIN, RAW, resolve
@@ -172,6 +171,8 @@ def _relative(file_col, root):
 
 
 INT_PATTERN = r"^[+-]?[0-9]+\z"
+# Digits with an optional fraction, one side of which may be empty, and exponent; or NaN or Infinity.
+FLOAT_PATTERN = r"^[+-]?(?:(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?|NaN|Infinity)\z"
 
 
 def describe_schema(spark: SparkSession, paths, encoding: str = ENCODING, escape: str = '"', raw_root: str = None) -> DataFrame:
