@@ -107,9 +107,11 @@ def _batch_writer(state: str, buckets: int):
         replace_partitions(new, rows_path, "hb", "batch_id")
         index = new.select(*LOAD_KEYS, "house_id").distinct().withColumn("fb", bucket_of("source_file", buckets))
         replace_partitions(index.withColumn("batch_id", F.lit(batch_id)), files_path, "fb", "batch_id")
-        replace_partitions(index.select(*LOAD_KEYS).distinct().withColumn("batch_id", F.lit(batch_id)), loads_path, "batch_id")
+        # Loads without an accepted row count too: they replace what the file held before.
+        loads = checkpoint(batch.select(*LOAD_KEYS).distinct())
+        replace_partitions(loads.withColumn("batch_id", F.lit(batch_id)), loads_path, "batch_id")
 
-        touched = index.select("source_file", "fb").distinct()
+        touched = loads.select("source_file").distinct().withColumn("fb", bucket_of("source_file", buckets))
         touched_fb = sorted({r.fb for r in touched.select("fb").distinct().collect()})
         if not touched_fb:
             return

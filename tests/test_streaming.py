@@ -60,6 +60,13 @@ def test_current_houses_newest_day_wins(spark):
     assert got == {1: (150.0, D2), 3: (90.0, D1), 4: (100.0, D2)}
 
 
+def test_a_reload_with_only_rejected_rows_replaces_the_file(spark):
+    first, rejected = "raw/20261201/f.csv", row(-1, "A", D1, "raw/20261201/f.csv", T[2])
+    loads = [[row(-5, "A", D1, "raw/20261201/g.csv", T[0])], [row(1, "A", D1, first, T[0])], [row(2, "A", D2, "raw/20261202/f.csv", T[1])], [rejected]]
+    run = stream_all(spark, loads, current_houses.start)
+    assert [r.house_id for r in current_houses.read_current(spark, f"{run}/state").collect()] == [2]
+
+
 def test_current_houses_conflicts_are_reported(spark):
     loads = [[row(7, "A", D1, "raw/x.csv", T[0], "10"), row(7, "A", D1, "raw/x.csv", T[0], "20")]]
     run = stream_all(spark, loads, current_houses.start)
