@@ -65,10 +65,10 @@ NUMBERS = [
     ("нет", None, None, None),
     ("", None, None, None),
     ("   ", None, None, None),
-    ("1.5d", None, None, None),
-    ("0x1p3", None, None, None),
-    ("inf", None, None, None),
-    ("12\n", None, None, 12.0),
+    ("1.5d", 1.5, None, None),
+    ("0x1p3", 8.0, None, None),
+    ("inf", float("inf"), None, None),
+    ("12\n", 12.0, None, 12.0),
     ("id 12", None, None, None),
     (None, None, None, None),
 ]
