@@ -1,12 +1,10 @@
 """Benchmark items inside documents, also where words of them were changed.
 
-The words of an item are embedded by a random walk (after Chakraborty,
-Goldenberg and Koucky): each step emits the word it stands on and moves on or
-stays, as a bit of that word's hash says.  Texts a few edits apart then agree
-in most places, so samples of a few places, taken several times, make keys for
-a lookup.  Every window of a document that begins with a word that begins an
-item's window is walked and looked up, and what is found is confirmed by the
-edit distance over words.
+An item that may have ``e`` edits is cut into ``e + 1`` pieces.  An edit touches
+one piece at most, so wherever the item lies in a document, one piece is there
+unchanged.  Every run of words of a document is looked up among the pieces, and
+what is found is confirmed by the edit distance over words: no item within the
+limit is missed.
 """
 
 import numpy as np
@@ -17,37 +15,26 @@ from pyspark.sql.functions import arrow_udf
 
 from domlake.llm.arrays import mix, slices, words
 
-MAX_STEPS = 32
-SAMPLES, PLACES = 8, 6
 MAX_EDITS = 0.15
 BLOCK_ITEMS = 20_000
 LEAKS = "array<struct<item_id: long, start: long, end: long, edits: long>>"
 _LEAKS = pa.list_(pa.struct({"item_id": pa.int64(), "start": pa.int64(), "end": pa.int64(), "edits": pa.int64()}))
-_SIZES = [1 << k for k in range(MAX_STEPS.bit_length())]
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
-def _places(size: int) -> np.ndarray:
-    """For each sample the steps it takes from a walk of ``size`` steps; the first is always among them."""
-    random = np.random.default_rng(size)
-    chosen = [random.permutation(np.arange(1, size))[: PLACES - 1] for _ in range(SAMPLES)]
-    return np.array([np.isin(np.arange(size), [0, *c]) for c in chosen])
+def room(size: int) -> int:
+    """How many edits an item of ``size`` words may have."""
+    return int(MAX_EDITS * size)
 
 
-def keys(hashes: np.ndarray, starts: np.ndarray, sizes: list[int]) -> dict[int, np.ndarray]:
-    """For each walk length the keys of the windows at ``starts``, one row per sample."""
-    last = max(sizes)
-    padded = np.concatenate([hashes, np.zeros(last, np.uint64)])
-    at, takes = starts.copy(), {size: _places(size) for size in sizes}
-    found = {size: np.zeros((SAMPLES, len(starts)), np.uint64) for size in sizes}
-    for step in range(last):
-        word = padded[at]
-        for size in sizes:
-            if step < size:
-                for row in np.flatnonzero(takes[size][:, step]):
-                    found[size][row] = (found[size][row] + word) * _FACTOR
-        at += (word >> np.uint64(step + 7) & np.uint64(1)).astype(np.int64)
-    return {size: mix(x + np.arange(SAMPLES, dtype=np.uint64)[:, None]) for size, x in found.items()}
+def keys(hashes: np.ndarray, widths: set[int]) -> dict[int, np.ndarray]:
+    """For each width the keys of all runs of so many words, by their first word."""
+    found, run = {}, np.zeros(len(hashes), np.uint64)
+    for k in range(min(max(widths, default=0), len(hashes))):
+        run = run[: len(hashes) - k] * _FACTOR + hashes[k:]
+        if k + 1 in widths:
+            found[k + 1] = mix(run)
+    return found
 
 
 def edits(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
@@ -68,48 +55,38 @@ def edits(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
 
 
 class Items:
-    """A block of benchmark items with the keys of their windows."""
+    """A block of benchmark items with the keys of their pieces."""
 
     def __init__(self, items: list[tuple[int | None, str]]):
-        self.ids, self.words, table = [], [], {size: [] for size in _SIZES}
+        self.ids, self.words, table = [], [], {}
         for item_id, text in items:
             data = np.frombuffer(text.encode(), np.uint8)
             found = words(data, np.array([0, len(data)]))[0]
             if not len(found):
                 continue
-            size = min(MAX_STEPS, 1 << len(found).bit_length() - 1)
-            offsets = np.arange(len(found) - size + 1)
-            table[size].append((keys(found, offsets, [size])[size], np.full(len(offsets), len(self.ids)), offsets))
+            pieces = room(len(found)) + 1
+            width, offsets = len(found) // pieces, np.arange(pieces) * len(found) // pieces
+            table.setdefault(width, []).append((keys(found, {width})[width][offsets], np.full(pieces, len(self.ids)), offsets))
             self.ids.append(item_id)
             self.words.append(found)
-        self.keys, firsts = {}, [np.zeros(0, np.uint64)]
-        for size, rows in table.items():
-            if rows:
-                found = np.concatenate([k.ravel() for k, _, _ in rows])
-                item, offset = (np.concatenate([np.tile(r[c], SAMPLES) for r in rows]) for c in (1, 2))
-                order = np.argsort(found, kind="stable")
-                self.keys[size] = found[order], item[order], offset[order], self._marks(found, 20)
-                firsts += [self.words[i][o : o + 1] for i, o in zip(item, offset)]
-        self.firsts = self._marks(np.concatenate(firsts), 16)
-
-    @staticmethod
-    def _marks(values: np.ndarray, bits: int) -> np.ndarray:
-        marks = np.zeros(1 << bits, bool)
-        marks[values >> np.uint64(64 - bits)] = True
-        return marks
+        self.keys = {}
+        for width, rows in table.items():
+            found, item, offset = map(np.concatenate, zip(*rows))
+            order = np.argsort(found, kind="stable")
+            marks = np.zeros(1 << 20, bool)
+            marks[found >> np.uint64(44)] = True
+            self.keys[width] = found[order], item[order], offset[order], marks
 
     def candidates(self, hashes: np.ndarray) -> np.ndarray:
-        """Rows (start, item): where an item may begin among the words."""
-        found = [np.zeros((0, 2), np.int64)]
-        starts = np.flatnonzero(self.firsts[hashes >> np.uint64(48)])
-        for size, seen in (keys(hashes, starts, list(self.keys)) if self.keys and len(starts) else {}).items():
-            known, item, offset, marks = self.keys[size]
-            _, at = np.nonzero(hit := marks[seen >> np.uint64(44)])
-            seen = seen[hit]
-            low, high = np.searchsorted(known, seen), np.searchsorted(known, seen, "right")
+        """Rows (place, item, offset): where a piece lies among the words, and its place in its item."""
+        found = [np.zeros((0, 3), np.int64)]
+        for width, seen in keys(hashes, set(self.keys)).items():
+            known, item, offset, marks = self.keys[width]
+            at = np.flatnonzero(marks[seen >> np.uint64(44)])
+            low, high = np.searchsorted(known, seen[at]), np.searchsorted(known, seen[at], "right")
             n = high - low
-            rows = np.repeat(low - np.concatenate([[0], np.cumsum(n)[:-1]]), n) + np.arange(n.sum()) if len(n) else low
-            found.append(np.column_stack([starts[np.repeat(at, n)] - offset[rows], item[rows]]))
+            rows = np.repeat(high - np.cumsum(n), n) + np.arange(n.sum())
+            found.append(np.column_stack([np.repeat(at, n), item[rows], offset[rows]]))
         return np.unique(np.concatenate(found), axis=0)
 
     def leaks(self, data: np.ndarray, bounds: np.ndarray) -> list[list[dict]]:
@@ -117,19 +94,19 @@ class Items:
         hashes, first, end, text = words(data, bounds)
         found, done = [[] for _ in bounds[1:]], {}
         edges = np.searchsorted(text, np.arange(len(bounds)))
-        for start, item in self.candidates(hashes).tolist():
-            wanted = self.words[item]
-            room = int(MAX_EDITS * len(wanted))
-            of = int(text[min(max(start, 0) + len(wanted) // 2, len(text) - 1)])
-            for doc in {of, int(text[max(start, 0)])}:
-                low, high = max(start - room, edges[doc]), min(start + len(wanted) + 2 * room, edges[doc + 1])
-                if low >= high or start < done.get((doc, item), -1):
-                    continue
-                n, a, b = edits(wanted, hashes[low:high])
-                if n <= room and low + b > done.get((doc, item), -1) and b > a:
-                    done[doc, item] = low + b
-                    points = [int(np.count_nonzero(data[bounds[doc] : x] & 0xC0 != 0x80)) for x in (first[low + a], end[low + b - 1])]
-                    found[doc].append({"item_id": self.ids[item], "start": points[0], "end": points[1], "edits": n})
+        for place, item, offset in self.candidates(hashes).tolist():
+            wanted, doc, after = self.words[item], int(text[place]), done.get(item, 0)
+            most = room(len(wanted))
+            low = max(place - offset - most, int(edges[doc]), after)
+            part = hashes[low : min(place - offset + len(wanted) + 2 * most, edges[doc + 1])]
+            # Each word of the item that is not there takes an edit.
+            if place < after or np.count_nonzero(~np.isin(wanted, part)) > most:
+                continue
+            n, a, b = edits(wanted, part)
+            if n <= most:
+                done[item] = low + b
+                points = [int(np.count_nonzero(data[bounds[doc] : x] & 0xC0 != 0x80)) for x in (first[low + a], end[low + b - 1])]
+                found[doc].append({"item_id": self.ids[item], "start": points[0], "end": points[1], "edits": n})
         return found
 
 

@@ -66,6 +66,19 @@ def test_benchmark_items_are_found_with_edits(docs, spark):
     assert with_leaks(docs("a"), items.limit(0)).first().leaks == []
 
 
+def test_benchmark_items_of_every_length_are_found_at_the_edit_limit(docs, spark):
+    items = [(n, " ".join(words(n, n))) for n in range(7, 70)]
+    texts = []
+    for n, text in items:
+        text = text.split()
+        # Text made up for the test: the first word and others at even distances are replaced.
+        for k in range(15 * n // 100):
+            text[k * n // (15 * n // 100)] = f"e{k}"
+        texts.append(" ".join([*words(20, 100 + n), *text, *words(20, 200 + n)]))
+    rows = with_leaks(docs(*texts), spark.createDataFrame(items, "item_id long, text string")).orderBy("doc_id").collect()
+    assert [[x.item_id for x in r.leaks] for r in rows] == [[n] for n, _ in items]
+
+
 def test_url_verdicts(spark):
     urls = [f"http://Bad.net/x/{i}?q" for i in range(60)] + [f"http://good.net/y/{i}" for i in range(60)]
     urls += ["https://a.com/no/1", "https://a.com/ok#/no/", "https://new.net", "a.com/no/", None]
