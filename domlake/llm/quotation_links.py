@@ -1,17 +1,18 @@
 """Conversations from messages that quote each other.
 
 Mail programs put ``>`` before each quoted line, once more for every reply.
-The lines that a message quotes are looked up among the lines that others
-wrote, which tells what it answers.  The conversation is then put in reply
-order, and the quotes are left out.
+Each passage that a message quotes is looked up among the whole texts that others
+wrote, and line by line if it is only a part of one, which tells what the message
+answers.  The conversation is then put in reply order, and the quotes are left out.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from domlake.workspace import checkpoint
 
 MARKS = r"^(?: ?>)+"
+BLOCK_BITS = 10
 
 
 def quote_levels(text: Column) -> Column:
@@ -31,17 +32,75 @@ def own_text(text: Column) -> Column:
     return F.when(text.isNotNull(), F.regexp_replace(F.array_join(F.transform(own, lambda x: x["line"]), "\n"), r"^\s+|\s+$", ""))
 
 
-def _parents(lines: DataFrame) -> DataFrame:
+def _marks(text: Column) -> Column:
+    """Hashes of what a text says itself and of the passages that it quotes once.
+
+    own and lines are those of the own text as a whole and of its lines.
+    passages are runs of quoted lines between own ones; ``all`` marks one more
+    that joins them, as answers may stand between the lines of one message.  Case,
+    white space and blank lines do not count, nor do line ends in whole texts.
+    """
+    plain = lambda line: F.trim(F.regexp_replace(F.lower(line), r"\s+", " "))
+    lines = F.transform(quote_levels(text), lambda x: F.struct(x["level"].alias("level"), plain(x["line"]).alias("line")))
+    whole = lambda lines: F.xxhash64(F.lit("whole"), F.array_join(lines, " "))
+    each = lambda lines: F.transform(lines, lambda line: F.xxhash64(line))
+    passage = lambda lines, joined: F.struct(
+        F.lit(joined).alias("all"), F.size(lines).alias("n"), whole(lines).alias("whole"), (F.array().cast("array<long>") if joined else each(lines)).alias("lines")
+    )
+    of = lambda lines, level: F.transform(F.filter(lines, lambda x: x["level"] == level), lambda x: x["line"])
+
+    def found(lines):
+        # Own lines become empty ones, which part the passages.
+        runs = F.split(F.array_join(F.transform(lines, lambda x: F.when(x["level"] == 0, "").otherwise(x["line"])), "\n"), "\n\n+")
+        runs = F.filter(F.transform(runs, lambda run: F.array_remove(F.split(run, "\n"), "")), lambda run: F.size(run) > 0)
+        passages = F.transform(runs, lambda run: passage(run, False))
+        joined = F.when(F.size(runs) > 1, F.array(passage(of(lines, 1), True))).otherwise(F.array())
+        return F.struct(whole(of(lines, 0)).alias("own"), each(of(lines, 0)).alias("lines"), F.concat(passages, joined).alias("passages"))
+
+    return F.transform(F.array(F.filter(lines, lambda x: (x["level"] < 2) & (x["line"] != ""))), found)[0]
+
+
+def _sources(written: DataFrame, quoted: DataFrame) -> DataFrame:
+    """``quoted`` with the latest earlier message of the thread that wrote the mark, and how many earlier ones did.
+
+    Messages are searched in blocks of numbers, and then the blocks before
+    them, so that a line which a long thread repeats is not sorted in one task.
+    """
+    block = F.shiftright(F.col("message").cast("long"), BLOCK_BITS)
+    rows = quoted.withColumn("wrote", F.lit(False)).unionByName(written.withColumn("wrote", F.lit(True)), allowMissingColumns=True)
+    rows = rows.withColumn("block", block).withColumn("writer", F.when(F.col("wrote"), F.col("message")))
+    key = ["thread", "mark", "block"]
+    # A message's quotes sort before what it wrote itself.
+    here = Window.partitionBy(*key).orderBy("message", "wrote").rowsBetween(Window.unboundedPreceding, 0)
+    before = Window.partitionBy("thread", "mark").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = rows.groupBy(*key).agg(F.max("writer").alias("last"), F.count("writer").alias("n_last"))
+    blocks = blocks.select(*key, F.max("last").over(before).alias("last"), F.coalesce(F.sum("n_last").over(before), F.lit(0)).alias("n_last"))
+    found = rows.withColumns({"source": F.max("writer").over(here), "writers": F.count("writer").over(here)}).where(~F.col("wrote"))
+    found = found.join(blocks, key).withColumns({"source": F.coalesce("source", "last"), "writers": F.col("writers") + F.col("n_last")})
+    return found.where("source IS NOT NULL").select(*quoted.columns, "source", "writers")
+
+
+def _parents(texts: DataFrame) -> DataFrame:
     """For each message that quotes an earlier one of its thread, that message.
 
-    A quoted line belongs to the first message that wrote it.  The message with
-    most of the lines quoted once is answered; of equals, the latest.
+    A quoted passage belongs to the latest earlier message with just that text.
+    If there is none, those of its lines decide that the fewest messages wrote,
+    so greetings and signatures do not.  The message with most of the quoted
+    lines is answered; of equals, the latest.
     """
-    written = lines.where("level = 0").groupBy("thread", "mark").agg(F.min("message").alias("source"))
-    quoted = lines.where("level = 1").groupBy("thread", "mark", "message").agg(F.count(F.lit(1)).alias("n"))
-    votes = quoted.join(written, ["thread", "mark"]).where("source < message")
-    votes = votes.groupBy("thread", "message", "source").agg(F.sum("n").alias("n"))
-    return votes.groupBy("thread", "message").agg(F.max_by("source", F.struct("n", "source")).alias("parent"))
+    marks = checkpoint(texts.where("thread IS NOT NULL AND message IS NOT NULL").select("thread", "message", _marks(F.col("text")).alias("m")))
+    written = marks.select("thread", "message", F.explode(F.concat(F.array("m.own"), "m.lines")).alias("mark")).distinct()
+    passages = marks.select("thread", "message", F.inline("m.passages")).distinct()
+    one = lambda mark, part: F.struct(mark.alias("mark"), F.lit(part).alias("part"))
+    entries = F.concat(F.array(one(F.col("whole"), False)), F.transform("lines", lambda x: one(x, True)))
+    found = _sources(written, passages.select("thread", "message", "all", "n", "whole", F.inline(entries)))
+
+    passage = ["thread", "message", "all", "n", "whole"]
+    rank = F.when(F.col("part"), F.col("writers")).otherwise(0)
+    votes = found.groupBy(*passage, "source", rank.alias("rank")).agg(F.count(F.lit(1)).alias("votes"))
+    votes = votes.groupBy(*passage).agg(F.max_by("source", F.struct(-F.col("rank"), "votes", "source")).alias("source"))
+    votes = votes.groupBy("thread", "message", "source").agg(F.max("all").alias("all"), F.sum("n").alias("n"))
+    return votes.groupBy("thread", "message").agg(F.max_by("source", F.struct("all", "n", "source")).alias("parent"))
 
 
 def _places(parents: DataFrame) -> DataFrame:
@@ -72,11 +131,7 @@ def reply_order(messages: DataFrame, thread: str = "conv_id", message: str = "tu
     null thread or number are roots too.  Columns named root, parent or depth are
     replaced.
     """
-    line = F.explode(quote_levels(F.col(text))).alias("x")
-    plain = F.trim(F.regexp_replace(F.lower("x.line"), r"\s+", " "))
-    lines = messages.select(F.col(thread).alias("thread"), F.col(message).alias("message"), line)
-    lines = lines.select("thread", "message", "x.level", plain.alias("plain")).where("level < 2 AND plain <> ''")
-    places = _places(_parents(lines.select("thread", "message", "level", F.xxhash64("plain").alias("mark"))))
+    places = _places(_parents(messages.select(F.col(thread).alias("thread"), F.col(message).alias("message"), F.col(text).alias("text"))))
     places = places.select(F.struct("thread", "message", "parent", "root", "depth").alias("_place"))
     kept = messages.drop(*{"root", "parent", "depth"} - {thread, message, text})
     same = (F.col(thread) == F.col("_place.thread")) & (F.col(message) == F.col("_place.message"))

@@ -110,6 +110,21 @@ def test_replies_are_ordered_and_lose_their_quotes(spark):
     assert reply_order(messages.limit(0)).count() == 0
 
 
+def test_replies_answer_the_quoted_message_though_greetings_repeat(spark):
+    # A made-up exchange in which one person greets and signs each message alike.
+    mail = lambda *lines: ["Hi all,", *lines, "Regards,", "Bob"]
+    quote = lambda lines: [f"> {line}" for line in lines]
+    texts = {
+        1: mail("The roof leaks."), 2: ["Thanks."], 3: mail("The lift is stuck."), 4: [*quote(mail("The lift is stuck.")), "I will call."],
+        5: [*quote(mail("The roof leaks.")), "Again?"], 6: [*quote(["Hi all,", "The roof leaks.", "Regards,"]), "Since May."],
+        7: ["> Hi all,", "Hello.", "> The roof leaks.", "Badly.", "> Regards,", "> Bob", "Bye."], 8: ["Thanks."], 9: ["> Thanks.", "Welcome."],
+        3000: ["> Hi all, the lift", "> is stuck. Regards, Bob", "Still."], 3001: ["> Thanks.", "Sure."],
+    }
+    rows = [(1, turn, "\n".join(lines)) for turn, lines in texts.items()]
+    found = reply_order(spark.createDataFrame(rows, "conv_id long, turn long, text string")).collect()
+    assert {r.turn: r.parent for r in found} == {1: None, 2: None, 3: None, 4: 3, 5: 1, 6: 1, 7: 1, 8: None, 9: 8, 3000: 3, 3001: 8}
+
+
 def test_pipeline_stages_take_effect(spark, tmp_path):
     # Made-up documents: two copies, a benchmark passage, an address, and one without a letter.
     text = [" ".join(words(60, i)) for i in range(4)]
