@@ -23,23 +23,19 @@ def _let(value: Column, body) -> Column:
 def _repeated_words(words: Column, width: int = 3) -> Column:
     """Words inside windows of ``width`` words that occur at least twice in the text.
 
-    Each window becomes one long: its hash, with the lowest bits holding its
-    position.  Sorting these brings equal windows together; the positions of
-    those that repeat give the words that they cover, overlaps counted once.
+    The windows' hashes are sorted with their positions, which brings equal
+    windows together; the positions of those that repeat give the words that
+    they cover, overlaps counted once.
     """
     size = F.size(words)
-    places = F.call_function("shiftleft", F.lit(1).cast("long"), F.length(F.bin(size)))
-
-    def keys(m):
-        return F.transform(
-            F.sequence(F.lit(0), size - width),
-            lambda i: F.xxhash64(*[F.get(words, i + k) for k in range(width)]).bitwiseAND(-m).bitwiseOR(i.cast("long")),
-        )
+    keys = F.transform(
+        F.sequence(F.lit(0), size - width),
+        lambda i: F.struct(F.xxhash64(*[F.get(words, i + k) for k in range(width)]).alias("key"), i.alias("at")),
+    )
 
-    def repeats(found, m):
-        pairs = F.zip_with(found, F.slice(found, 2, size), lambda x, y: F.when(x.bitwiseXOR(y).between(0, m - 1), F.array(x, y)))
-        at = F.transform(F.flatten(F.array_compact(pairs)), lambda x: x.bitwiseAND(m - 1).cast("int"))
-        return F.sort_array(F.array_distinct(at))
+    def repeats(found):
+        pairs = F.zip_with(found, F.slice(found, 2, size), lambda x, y: F.when(x["key"] == y["key"], F.array(x["at"], y["at"])))
+        return F.sort_array(F.array_distinct(F.flatten(F.array_compact(pairs))))
 
     covered = lambda at: F.aggregate(
         at,
@@ -47,7 +43,7 @@ def _repeated_words(words: Column, width: int = 3) -> Column:
         lambda s, i: F.struct(i.alias("last"), (s["n"] + F.least(F.lit(width), i - s["last"])).alias("n")),
         lambda s: s["n"],
     )
-    counted = _let(places, lambda m: _let(F.sort_array(keys(m)), lambda found: covered(repeats(found, m))))
+    counted = _let(F.sort_array(keys), lambda found: covered(repeats(found)))
     return F.when(size <= width, F.lit(0)).otherwise(counted)
 
 

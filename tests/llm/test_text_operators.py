@@ -40,6 +40,13 @@ def test_quality_measures(docs):
     assert [tuple(r.m) for r in rows] == [quality(t) for t in TEXTS]
 
 
+def test_long_texts_have_no_false_repeats(docs):
+    # Made-up text: the hashes of "w226347 b c" and "w1968348 b c" differ in their last 21 bits only.
+    n = 1 << 20
+    text = "w226347 b c p " + "x " * n + "q w1968348 b c"
+    assert docs(text).select(measures(F.col("text"))["n_repeat_words"]).first()[0] == n
+
+
 def test_hosts_that_mostly_fail_are_rejected(spark):
     rows = [("bad", i % 10 > 0) for i in range(200)] + [("good", i % 10 == 0) for i in range(200)]
     rows += [("new", True), (None, True), ("none", None)]
