@@ -140,3 +140,12 @@ def test_pipeline_stages_take_effect(spark, tmp_path):
     assert [sorted(x) for x in seen] == [[1, 2, 3, 4], [1, 3, 4], [1, 4], [1, 4]]
     assert re.search(r"\[email\]$", seen[-1][4])
     assert {r.doc_id for r in corpus_pipeline.run(spark, str(tmp_path)).collect()} == {1, 4}
+
+
+def test_repeated_rows_are_one_document(spark):
+    # Made-up documents, one loaded twice, others without a number.
+    text = [" ".join(words(60, i)) for i in range(3)]
+    rows = [(1, text[0]), (1, text[0]), (None, text[0]), (None, text[1]), (None, text[1]), (2, text[2]), (3, None), (None, None), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    found = corpus_pipeline.one_of_each(spark, docs, "")
+    assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, text[0]), (None, text[1]), (2, text[2]), (3, None), (None, None)], key=str)
