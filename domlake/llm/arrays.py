@@ -53,14 +53,15 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def words(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def words(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = BREAKS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Words of a slice, ASCII letters lower-cased: 64-bit hash, first byte, end, and text of each.
 
-    Words are runs of characters other than space, tab and line ends.  The hash
+    Words are runs of characters other than space, tab and line ends, or than
+    the bytes that ``breaks`` marks.  The hash
     is a polynomial of the bytes, read off running sums, so no word is touched
     by itself.
     """
-    solid = ~BREAKS[data]
+    solid = ~breaks[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     before = np.concatenate([[False], solid[:-1]]) & ~edge[:-1]

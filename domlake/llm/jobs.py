@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domlake.llm.byte_pair import bpe_decode, bpe_encode
+from domlake.llm.collocations import collocations
 from domlake.llm.decontamination import with_leaks
+from domlake.llm.hard_negatives import hard_negatives, whole_parts
 from domlake.llm.language_id import language, learn
 from domlake.llm.near_duplicates import near_duplicates
 from domlake.llm.personal_data import digest, personal_spans
 from domlake.llm.quality_rules import measures, reject_hosts
+from domlake.llm.sharding import write_shards
 from domlake.llm.token_counts import token_count
 from domlake.llm.token_store import read_store, write_store
 from domlake.llm.url_reputation import host_and_path, judge
@@ -129,3 +132,27 @@ def page_url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     pages = pages.withColumn("doc_id", F.when(number != "", number).cast("long"))
     labels = read_table(spark, tables, "labels").groupBy("doc_id").agg((F.min("quality") == 1).alias("good"))
     return judge(pages.join(labels, "doc_id", "left"), URL_RULES).select("page_id", "host", "path", "rule", "verdict")
+
+
+def document_shards(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all documents to eight shards of nearly equal bytes, and read back where each lies."""
+    path = run_dir(spark, "shards")
+    write_shards(read_table(spark, tables, "documents"), path)
+    return spark.read.parquet(path).select(
+        "doc_id", "size", F.crc32(F.coalesce("text", F.lit(""))).alias("text_crc32"), F.lit("bytes").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
+
+
+def document_phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words most belong together, among those found 100 times."""
+    return collocations(read_table(spark, tables, "documents"))
+
+
+def embedding_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding.
+
+    Every seventh row has its label moved on by one, so that labels also differ between close vectors.
+    """
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    rows = read_table(spark, tables, "embeddings").select(F.col("vec_id").alias("id"), label.alias("label"), whole_parts(F.col("embedding")).alias("vector"))
+    return hard_negatives(rows, F.col("id") % 100 == 0)
