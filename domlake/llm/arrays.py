@@ -28,6 +28,8 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[np.ndarra
         to = max(at + 1, int(np.searchsorted(bounds, bounds[at] + size, "right")) - 1)
         yield data[bounds[at] : bounds[to]], bounds[at : to + 1] - bounds[at]
         at = to
+        # Arrow keeps the memory it freed, which numpy cannot use.
+        pa.default_memory_pool().release_unused()
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -6,10 +6,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 
 
 class Level(NamedTuple):
-    """Arcs at one depth, ascending: the arc each follows, its word, and how many sequences pass it."""
+    """Arcs at one depth: the arc that each follows, its word, and how many sequences pass it."""
 
     parent: np.ndarray
     word: np.ndarray
@@ -30,7 +31,7 @@ class CountTransducer:
     """A tree-shaped automaton: an arc for each distinct beginning of the sequences.
 
     The weight of an arc is the number of sequences that begin with the words up
-    to it.  ``words`` is sorted, so arcs are in the order of their sequences.
+    to it.  Arcs name their words by their places in ``words``.
     """
 
     words: pa.Array
@@ -38,12 +39,11 @@ class CountTransducer:
 
     @classmethod
     def build(cls, words: pa.Array, sequences: np.ndarray) -> "CountTransducer":
-        """From sorted ``sequences``: rows of 1 + places in the sorted ``words``, filled up with 0."""
-        used, codes = np.unique(sequences, return_inverse=True)
-        if len(used) and used[0] == 0:
-            used, codes = used[1:], codes.reshape(sequences.shape) - 1
-        else:
-            codes = codes.reshape(sequences.shape)
+        """From sorted ``sequences``: rows of 1 + places in ``words``, filled up with 0."""
+        used = np.zeros(len(words) + 1, bool)
+        used[sequences] = True
+        used[0] = False
+        codes = np.where(used, np.cumsum(used) - 1, -1)[sequences]
         levels, new = [], np.zeros(len(codes), bool)
         new[:1] = True
         arc = np.zeros(len(codes), np.int64)
@@ -55,7 +55,7 @@ class CountTransducer:
             sizes = np.bincount(number[column >= 0], minlength=len(first))
             levels.append(Level(arc[first], column[first], sizes))
             arc = number
-        return cls(words.take(pa.array(used - 1)), levels)
+        return cls(words.filter(pa.array(used[1:])), levels)
 
     @classmethod
     def union(cls, parts: list["CountTransducer"], least: int = 1, ends: tuple[tuple[str, ...], ...] = ()) -> "CountTransducer":
@@ -95,19 +95,42 @@ class CountTransducer:
             found.append(pc.binary_join_element_wise(before, word, " ", null_handling="skip"))
         return found
 
-    def to_row(self) -> dict:
-        """Arrays to store or send; parents as differences, which compress well."""
-        join = lambda arrays: np.concatenate(arrays).astype(np.int32)
-        return {
-            "words": self.words,
-            "sizes": np.array([len(x.word) for x in self.levels], np.int32),
-            "parents": join([np.diff(x.parent, prepend=0) for x in self.levels]),
-            "arcs": join([x.word for x in self.levels]),
-            "counts": join([x.count for x in self.levels]),
-        }
 
-    @classmethod
-    def from_row(cls, row: dict) -> "CountTransducer":
-        ends = np.cumsum(row["sizes"].values.to_numpy())[:-1]
-        columns = [np.split(row[c].values.to_numpy().astype(np.int64), ends) for c in ("parents", "arcs", "counts")]
-        return cls(row["words"].values, [Level(np.cumsum(p), w, n) for p, w, n in zip(*columns)])
+def _squeeze(*columns: np.ndarray) -> bytes:
+    """Small whole numbers, compressed with their bytes apart: the high ones are nearly all 0."""
+    numbers = np.concatenate(columns).astype("<i4")
+    return zstandard.compress(numbers.view(np.uint8).reshape(-1, 4).T.tobytes())
+
+
+def _restore(data: bytes) -> np.ndarray:
+    planes = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return np.ascontiguousarray(planes.reshape(4, -1).T).view("<i4").ravel()
+
+
+def pack(automaton: CountTransducer, names: pa.Array, known: np.ndarray) -> dict[str, bytes]:
+    """An automaton whose words are places in ``names``, as compressed bytes.
+
+    ``known`` has the place of each name in a table of common words, ascending,
+    or -1.  Only words that the table lacks are written out; none may hold a line end.
+    """
+    places = automaton.words.to_numpy()
+    codes = known[places]
+    common = codes >= 0
+    other = names.take(pa.array(places[~common])).to_pylist()
+    moved = np.where(common, np.cumsum(common), common.sum() + np.cumsum(~common)) - 1
+    levels = automaton.levels
+    return {
+        "common": _squeeze(np.diff(codes[common], prepend=0)),
+        "other": zstandard.compress("".join(f"{w}\n" for w in other).encode()),
+        "sizes": _squeeze([len(x.word) for x in levels]),
+        "arcs": _squeeze(*(np.diff(x.parent, prepend=0) for x in levels), *(moved[x.word] for x in levels), *(x.count for x in levels)),
+    }
+
+
+def unpack(row: dict[str, bytes], table: pa.Array) -> CountTransducer:
+    """The automaton that ``pack`` made with the same ``table`` of common words; its words are not sorted."""
+    other = zstandard.decompress(row["other"]).decode().split("\n")[:-1]
+    words = pa.concat_arrays([table.take(pa.array(np.cumsum(_restore(row["common"])))), pa.array(other, table.type)])
+    ends = np.cumsum(_restore(row["sizes"]))
+    parents, arcs, counts = (np.split(x, ends[:-1]) for x in np.split(_restore(row["arcs"]), 3))
+    return CountTransducer(words, [Level(np.cumsum(p, dtype=np.int32), w, n) for p, w, n in zip(parents, arcs, counts)])
