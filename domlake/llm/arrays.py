@@ -55,20 +55,24 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.multiply.accumulate(out)
 
 
-def words(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = BREAKS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Words of a slice, ASCII letters lower-cased: 64-bit hash, first byte, end, and text of each.
-
-    Words are runs of characters other than space, tab and line ends, or than
-    the bytes that ``breaks`` marks.  The hash
-    is a polynomial of the bytes, read off running sums, so no word is touched
-    by itself.
-    """
+def runs(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = BREAKS) -> tuple[np.ndarray, np.ndarray]:
+    """First byte and end of each word: bytes of one text between those that ``breaks`` marks."""
     solid = ~breaks[data]
     edge = np.zeros(len(data) + 1, bool)
     edge[bounds] = True
     before = np.concatenate([[False], solid[:-1]]) & ~edge[:-1]
     after = np.concatenate([solid[1:], [False]]) & ~edge[1:]
-    starts, ends = np.flatnonzero(solid & ~before), np.flatnonzero(solid & ~after) + 1
+    return np.flatnonzero(solid & ~before), np.flatnonzero(solid & ~after) + 1
+
+
+def words(data: np.ndarray, bounds: np.ndarray, breaks: np.ndarray = BREAKS) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Words of a slice, ASCII letters lower-cased: 64-bit hash, first byte, end, and text of each.
+
+    Words are runs of characters other than space, tab and line ends, or than
+    the bytes that ``breaks`` marks.  The hash is a polynomial of the bytes, read
+    off running sums, so no word is touched by itself.
+    """
+    starts, ends = runs(data, bounds, breaks)
     room = 1 << max(21, len(data).bit_length())
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_byte_values()[LOWER[data]] * _powers(_STEP, room)[: len(data)], out=sums[1:])

@@ -4,7 +4,7 @@ Texts are first cut into words, numbers, signs and white space.  The cuts are
 found for a whole batch at once: every code point gets a symbol, every symbol
 is a function on the states of a small automaton, and since composing such
 functions is associative, a doubling scan gives the state at each position.
-Each slice between cuts is then merged by rank once and remembered.
+Each distinct slice between cuts is then merged by rank once and remembered.
 """
 
 import base64
@@ -12,16 +12,15 @@ import functools
 import heapq
 import sys
 import unicodedata
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
-BATCH_CHARS = 1 << 20
-CACHED_SLICES = 300_000
+from domlake.llm.arrays import slices
+from domlake.llm.pieces import PieceIds, cut, gather
+
 SHORT_SLICE = 200
 
 WHITE_SPACE = [*range(9, 14), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
@@ -99,14 +98,13 @@ def _symbols(codes: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return symbols
 
 
-def cuts(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
-    """The texts joined, where slices begin in it, and the number of slices in each text."""
-    joined = "".join(texts)
-    codes = np.frombuffer(joined.encode("utf-32-le", "surrogatepass"), np.uint32)
-    bounds = np.cumsum([0, *map(len, texts)])
-    firsts = np.unique(bounds[:-1][np.diff(bounds) > 0])
+def cuts(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """The bytes at which slices begin in the UTF-8 ``data`` of texts with these ``bounds``."""
+    codes = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    place = np.flatnonzero(data & 0xC0 != 0x80)
+    firsts = np.searchsorted(place, np.unique(bounds[:-1][np.diff(bounds) > 0]))
     symbols = _symbols(codes, firsts)
-    _, of_symbol, then, cut, ends = _tables()
+    _, of_symbol, then, opens, ends = _tables()
     # After the pass of width w, a place holds the function of the 2w symbols up to it.
     # The first symbol of a text ignores the state, so nothing crosses texts.
     found, width = of_symbol[symbols], 1
@@ -117,37 +115,33 @@ def cuts(texts: list[str]) -> tuple[str, np.ndarray, np.ndarray]:
             break
         found, width = wider, 2 * width
     before = np.append(np.uint8(ENDED), ends[found])[:-1]
-    begins = np.flatnonzero(cut[before, symbols])
-    return joined, begins, np.diff(np.searchsorted(begins, bounds))
-
+    return place[opens[before, symbols]]
 
-class BytePairs(dict):
-    """Token ids of slices by the ranks of a vocabulary, and bytes of ids.
 
-    As a dictionary it maps a slice to its ids as 32-bit numbers, merged when
-    it is first asked for.
-    """
+class BytePairs:
+    """Token ids of texts by the ranks of a vocabulary, and bytes of ids."""
 
     def __init__(self, path: str):
         with open(path, "rb") as file:
             ranks = {base64.b64decode(a): int(b) for a, b in map(bytes.split, file)}
-        self.tokens = {i: token for token, i in ranks.items()}
         self.bytes = [ranks[bytes([b])] for b in range(256)]
         self.whole = ranks
-        self.size = max(self.tokens) + 1
+        self.size = max(ranks.values()) + 1
         halves = ((token[:k], token[k:], rank) for token, rank in ranks.items() for k in range(1, len(token)))
         self.pairs = {ranks[a] * self.size + ranks[b]: rank for a, b, rank in halves if a in ranks and b in ranks}
-
-    def __missing__(self, piece: str) -> bytes:
-        if len(self) >= CACHED_SLICES:
-            self.clear()
-        data = piece.encode("utf-8", "replace")
+        self.slices = PieceIds(lambda new: map(self.merged, new))
+        # The bytes of all tokens in a row, and the offset of each.
+        tokens = {i: token for token, i in ranks.items()}
+        tokens = [tokens.get(i, b"") for i in range(self.size)]
+        self.text, self.lengths = np.frombuffer(b"".join(tokens), np.uint8), np.array([len(t) for t in tokens])
+        self.offsets = np.cumsum(self.lengths) - self.lengths
+
+    def merged(self, piece: str) -> list[int]:
+        """The ids of one slice."""
+        data = piece.encode()
         if data in self.whole:
-            ids = [self.whole[data]]
-        else:
-            ids = (self.merge if len(data) <= SHORT_SLICE else self.merge_long)([self.bytes[b] for b in data])
-        out = self[piece] = np.array(ids, "<u4").tobytes()
-        return out
+            return [self.whole[data]]
+        return (self.merge if len(data) <= SHORT_SLICE else self.merge_long)([self.bytes[b] for b in data])
 
     def merge(self, ids: list[int]) -> list[int]:
         """Merge neighbours, lowest rank first and the left one of equals, until none has a rank."""
@@ -186,18 +180,15 @@ class BytePairs(dict):
             offer(before[a])
         return [i for i in ids if i >= 0]
 
-    def encode(self, texts: list[str]) -> Iterator[bytes]:
-        """The ids of each text as 32-bit numbers."""
-        joined, begins, counts = cuts(texts)
-        edges = [*begins.tolist(), len(joined)]
-        pieces, at = [joined[a:b] for a, b in zip(edges, edges[1:])], 0
-        for n in counts.tolist():
-            yield b"".join(map(self.__getitem__, pieces[at : at + n]))
-            at += n
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a slice of texts, and where those of each text begin and end."""
+        begins = cuts(data, bounds)
+        ids, counts = self.slices(cut(data, np.append(begins, len(data))))
+        return ids, np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(begins, bounds)]
 
     def decode(self, ids: np.ndarray) -> bytes:
-        """The bytes of a text from its ids."""
-        return b"".join(map(self.tokens.__getitem__, ids.tolist()))
+        """The bytes of a text from its ids, read at the offsets of its tokens."""
+        return gather(self.text, self.offsets[ids], self.lengths[ids]).tobytes()
 
 
 @functools.lru_cache(maxsize=2)
@@ -205,23 +196,12 @@ def vocabulary(path: str) -> BytePairs:
     return BytePairs(path)
 
 
-def _batches(texts: pa.Array) -> Iterator[list[str]]:
-    """Texts in lists of about ``BATCH_CHARS`` characters; a longer text is a list of its own."""
-    batch, size = [], 0
-    for text in pc.fill_null(texts, ""):
-        text = text.as_py()
-        if batch and size + len(text) > BATCH_CHARS:
-            yield batch
-            batch, size = [], 0
-        batch.append(text)
-        size += len(text)
-    if batch:
-        yield batch
-
-
 def encode_batch(texts: pa.Array, ranks: str) -> pa.Array:
-    pairs = vocabulary(ranks)
-    return pa.array([ids for batch in _batches(texts) for ids in pairs.encode(batch)], pa.binary())
+    pairs, found = vocabulary(ranks), [pa.array([], pa.binary())]
+    for data, bounds in slices(texts):
+        ids, ends = pairs.encode(data, bounds)
+        found.append(pa.Array.from_buffers(pa.binary(), len(ends) - 1, [None, pa.py_buffer((4 * ends).astype(np.int32)), pa.py_buffer(ids.astype("<u4"))]))
+    return pa.concat_arrays(found)
 
 
 def decode_batch(ids: pa.Array, ranks: str) -> pa.Array:

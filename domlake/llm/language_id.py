@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from domlake.llm.arrays import slices
+from domlake.operators.joins import join_small
 
 ORDER = 3
 UNKNOWN = "und"
@@ -81,7 +82,7 @@ def learn(labelled: DataFrame, lang: str = "lang", text: str = "text", per_langu
     rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
     sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
     part = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    chosen = rows.join(sizes, "lang").where(part * F.col("size") < per_language)
+    chosen = join_small(rows, sizes, "lang").where(part * F.col("size") < per_language)
     counts = chosen.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     table = counts.toArrow()
     langs, grams, n = (table[c].to_numpy() for c in ("lang", "gram", "n"))

@@ -16,8 +16,8 @@ from pyspark.sql.functions import arrow_udf
 
 PART_BYTES = 1 << 16
 BATCH_BYTES = 1 << 20
-# A lone space between two characters that are not white space.
-_CUT = re.compile(r"(?<=\S) (?=\S)")
+# A lone space between two characters that are neither white space nor the sign that stands for it in pieces.
+_CUT = re.compile(r"(?<=[^\s▁]) (?=[^\s▁])")
 
 
 @functools.lru_cache(maxsize=2)

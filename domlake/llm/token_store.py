@@ -17,10 +17,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from domlake.llm.arrays import runs, slices
 from domlake.llm.elias_fano import EliasFano
+from domlake.llm.pieces import PieceIds, cut
 
-BLOCK_IDS = 1 << 20
-CACHED_WORDS = 200_000
+BLOCK_BYTES = 1 << 22
+# What surely separates words: other white space is left to the tokenizer.
+GAPS = np.isin(np.arange(256), [0x20, 0x0A])
 BLOCK = pa.schema(
     {
         "part": pa.int32(), "block": pa.int32(), "start": pa.int64(), "docs": pa.list_(pa.int64()), "n_ids": pa.int64(),
@@ -31,8 +34,8 @@ BLOCK = pa.schema(
 DOCUMENT = pa.schema({"part": pa.int32(), "doc_id": pa.int64(), "start": pa.int64(), "n_tokens": pa.int64(), "ids": pa.binary()})
 
 
-class WordEncoder(dict):
-    """Ids of white-space separated words, each encoded once.
+class WordEncoder:
+    """Ids of texts from those of their white-space separated words, each encoded once.
 
     Only for tokenizers that drop white space: a text's ids are then those of
     its words in order.
@@ -42,18 +45,16 @@ class WordEncoder(dict):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        self.model = Tokenizer.from_file(path)
-        self.id_bytes = 2 if self.model.get_vocab_size() <= 1 << 16 else 4
-        super().__init__({"": ()})
+        model = Tokenizer.from_file(path)
+        self.id_bytes = 2 if model.get_vocab_size() <= 1 << 16 else 4
+        self.words = PieceIds(lambda words: (e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)))
 
-    def encode(self, text: str) -> np.ndarray:
-        words = text.replace("\n", " ").split(" ")
-        new = list({w for w in words if w not in self})
-        if len(self) + len(new) > CACHED_WORDS:
-            self.clear()
-            new = list(set(words))
-        self.update(zip(new, (tuple(e.ids) for e in self.model.encode_batch(new, add_special_tokens=False))))
-        return np.fromiter((i for w in words for i in self[w]), np.uint32)
+    def encode(self, data: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of a slice of texts, ``end_id`` after each text, and where each text ends among them."""
+        first, end = runs(data, bounds, GAPS)
+        ids, counts = self.words(cut(data[~GAPS[data]], np.concatenate([[0], np.cumsum(end - first)])))
+        before = np.concatenate([[0], np.cumsum(counts)])[np.searchsorted(first, bounds[1:])]
+        return np.insert(ids, before, end_id), before + np.arange(1, len(bounds))
 
 
 @functools.lru_cache(maxsize=2)
@@ -61,36 +62,27 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def _grouped(batches: Iterator[pa.RecordBatch], words: WordEncoder, end_id: int) -> Iterator[tuple[list, list]]:
-    """Documents and their ids, in groups of about ``BLOCK_IDS`` ids."""
-    docs, ids, held = [], [], 0
-    for batch in batches:
-        for doc, text in zip(batch.column(0), batch.column(1)):
-            docs.append(doc.as_py())
-            ids.append(np.append(words.encode(text.as_py() or ""), np.uint32(end_id)))
-            held += len(ids[-1])
-            if held >= BLOCK_IDS:
-                yield docs, ids
-                docs, ids, held = [], [], 0
-    if docs:
-        yield docs, ids
-
-
 def _write_blocks(batches: Iterator[pa.RecordBatch], path: str, end_id: int) -> Iterator[pa.RecordBatch]:
     """Blocks of one partition, whose rows are in document order."""
     from pyspark import TaskContext
 
-    words, part, start = encoder(path), TaskContext.get().partitionId(), 0
-    for block, (docs, ids) in enumerate(_grouped(batches, words, end_id)):
-        ends = EliasFano.encode(np.cumsum([len(x) for x in ids]))
-        data = np.concatenate(ids).astype(f"<u{words.id_bytes}")
-        row = {
-            "part": part, "block": block, "start": start, "docs": docs, "n_ids": len(data),
-            "id_bytes": words.id_bytes, "ids": data.tobytes(),
-            "width": ends.width, "low": ends.low, "high": ends.high, "samples": ends.samples,
-        }
-        yield pa.RecordBatch.from_pylist([row], BLOCK)
-        start += len(data)
+    words, part, start, block = encoder(path), TaskContext.get().partitionId(), 0, 0
+    for batch in batches:
+        docs = batch.column(0)
+        for data, bounds in slices(batch.column(1), BLOCK_BYTES):
+            ids, ends = words.encode(data, bounds, end_id)
+            coded = EliasFano.encode(ends)
+            row = {
+                "part": part, "block": block, "start": start, "docs": docs[: len(ends)].to_pylist(), "n_ids": len(ids),
+                "id_bytes": words.id_bytes, "ids": ids.astype(f"<u{words.id_bytes}").tobytes(),
+                "width": coded.width, "low": coded.low, "high": coded.high, "samples": coded.samples,
+            }
+            yield pa.RecordBatch.from_pylist([row], BLOCK)
+            docs, start, block = docs[len(ends) :], start + len(ids), block + 1
+
+
+def _ends(block: dict) -> EliasFano:
+    return EliasFano(len(block["docs"]), *(block[k] for k in ("width", "low", "high", "samples")))
 
 
 def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -99,7 +91,7 @@ def _read_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in range(batch.num_rows):
             block = batch.slice(row, 1).to_pylist()[0]
             docs = block["docs"]
-            ends = EliasFano(len(docs), *(block[k] for k in ("width", "low", "high", "samples"))).values()
+            ends = _ends(block).values()
             starts = np.concatenate([[0], ends[:-1]])
             ids = np.frombuffer(block["ids"], f"<u{block['id_bytes']}").astype("<u4")
             texts = [ids[a:b].tobytes() for a, b in zip(starts, ends)]
@@ -129,4 +121,21 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     bases = sizes.select("part", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("base"))
     docs = store.mapInArrow(_read_blocks, from_arrow_schema(DOCUMENT))
-    return docs.join(bases, "part").select("doc_id", (F.col("base") + F.col("start")).alias("start"), "n_tokens", "ids")
+    return docs.join(F.broadcast(bases), "part").select("doc_id", (F.col("base") + F.col("start")).alias("start"), "n_tokens", "ids")
+
+
+def read_documents(spark: SparkSession, path: str, doc_ids: list[int]) -> DataFrame:
+    """The token ids (doc_id, ids) of a few documents of a store, each found in its block by two selects."""
+    wanted = set(doc_ids)
+
+    def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in batch.to_pylist():
+                ends, size = _ends(block), block["id_bytes"]
+                for i in (i for i, doc in enumerate(block["docs"]) if doc in wanted):
+                    a, b = ends.select(i - 1) if i else 0, ends.select(i)
+                    ids = np.frombuffer(block["ids"], f"<u{size}", b - a, a * size).astype("<u4").tobytes()
+                    yield pa.RecordBatch.from_arrays([pa.array([block["docs"][i]]), pa.array([ids])], ["doc_id", "ids"])
+
+    blocks = spark.read.parquet(path).where(F.arrays_overlap("docs", F.array(*map(F.lit, wanted)).cast("array<long>")))
+    return blocks.mapInArrow(find, "doc_id long, ids binary")
