@@ -72,6 +72,14 @@ class ContextTree:
         return cost
 
 
+def _some(labelled: DataFrame, lang: str, text: str, first: int, last: int) -> DataFrame:
+    """The ``first`` to ``last`` text of each language, about, in an order given by the texts' hashes."""
+    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
+    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20) * F.col("size")
+    return join_small(rows, sizes, "lang").where((place >= first) & (place < last)).select("lang", "text")
+
+
 def learn(labelled: DataFrame, lang: str = "lang", text: str = "text", per_language: int = 500) -> dict[str, ContextTree]:
     """A context tree for each value of ``lang``, from about ``per_language`` whole texts of each.
 
@@ -79,18 +87,25 @@ def learn(labelled: DataFrame, lang: str = "lang", text: str = "text", per_langu
     which are summed on the cluster and gathered on the driver.  Rows without a
     text or a language are left out.
     """
-    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
-    part = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20)
-    chosen = join_small(rows, sizes, "lang").where(part * F.col("size") < per_language)
-    counts = chosen.select("lang", "text").mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    chosen = _some(labelled, lang, text, 0, per_language)
+    counts = chosen.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     table = counts.toArrow()
     langs, grams, n = (table[c].to_numpy() for c in ("lang", "gram", "n"))
     return {x: ContextTree(grams[langs == x], n[langs == x]) for x in sorted(set(langs))}
 
 
+def usual_bits(labelled: DataFrame, trees: dict[str, ContextTree], lang: str = "lang", text: str = "text", per_language: int = 500) -> float | None:
+    """Bits per byte that 99 of 100 texts stay below, measured on about 100 texts of each language.
+
+    ``trees`` were learned from the same table and ``per_language``, but from other
+    texts.  None if there are no others.
+    """
+    others = _some(labelled, lang, text, per_language, per_language + 100)
+    return others.select(language(F.col("text"), trees)["bits"].alias("bits")).agg(F.percentile_approx("bits", 0.99)).first()[0]
+
+
 def predict_batch(texts: pa.Array, trees: dict[str, ContextTree]) -> pa.Array:
-    best, scores = [], []
+    best, scores, lengths = [], [], []
     for data, bounds in slices(texts):
         grams, at = np.unique(_grams(data, bounds), return_inverse=True)
         bits = np.empty((len(trees), len(bounds) - 1))
@@ -98,23 +113,25 @@ def predict_batch(texts: pa.Array, trees: dict[str, ContextTree]) -> pa.Array:
             sums = np.concatenate([[0], np.cumsum(tree.bits(grams.astype(np.int64))[at])])
             bits[row] = np.diff(sums[bounds])
         best.append(bits.argmin(0))
+        lengths.append(bits.min(0) / np.maximum(np.diff(bounds), 1))
         scores.append(1 / np.exp2(np.maximum(bits.min(0) - bits, -1000)).sum(0))
     names = pa.array(list(trees), pa.string())
     best = pa.array(np.concatenate(best) if best else [], pa.int64())
-    return pa.StructArray.from_arrays([names.take(best), pa.array(np.concatenate(scores) if scores else [], pa.float64())], ["lang", "score"])
+    numbers = [pa.array(np.concatenate(x) if x else [], pa.float64()) for x in (scores, lengths)]
+    return pa.StructArray.from_arrays([names.take(best), *numbers], ["lang", "score", "bits"])
 
 
 def language(text: Column, trees: dict[str, ContextTree]) -> Column:
-    """The language of a whole text and its share (0 to 1) of all languages' probability.
+    """The language of a whole text, its share (0 to 1) of all languages' probability, and its code length in bits per byte.
 
     A text that is null or has no letter, or any text if nothing was learned,
-    is ``und`` with a score of 0.  Ties go to the language that sorts first.
+    is ``und`` with a score of 0 and no length.  Ties go to the language that sorts first.
     """
-    none = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"))
+    none = F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.lit(None).cast("double").alias("bits"))
     if not trees:
         return none
 
-    @arrow_udf("struct<lang: string, score: double>")
+    @arrow_udf("struct<lang: string, score: double, bits: double>")
     def predict(texts: pa.Array) -> pa.Array:
         from domlake.llm.language_id import predict_batch
 

@@ -87,9 +87,10 @@ def _whole_set(text: Column, width: int) -> Column:
 
 
 def _similar(a: str, b: str, share: float) -> Column:
-    """Whether two arrays without repeats share at least ``share`` of their union."""
-    both = F.size(F.array_intersect(a, b))
-    return both >= share * (F.size(a) + F.size(b) - both)
+    """Whether two sketches share at least ``share`` of the sketch of both sets' union, its least hashes."""
+    union = F.slice(F.sort_array(F.array_union(a, b)), 1, KEPT)
+    both = F.size(F.array_intersect(F.array_intersect(a, b), union))
+    return both >= share * F.size(union)
 
 
 def _rare_keys(nodes: DataFrame, hashes: str, share: float) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from domlake.operators.components import components
 from domlake.llm.decontamination import with_leaks
+from domlake.llm.language_id import language, learn, usual_bits
 from domlake.llm.near_duplicates import near_duplicates
 from domlake.llm.quotation_links import reply_order
 from domlake.llm.url_reputation import host_and_path, judge
@@ -149,3 +150,15 @@ def test_repeated_rows_are_one_document(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string")
     found = corpus_pipeline.one_of_each(spark, docs, "")
     assert sorted(map(tuple, found.collect()), key=str) == sorted([(1, text[0]), (None, text[1]), (2, text[2]), (3, None), (None, None)], key=str)
+
+
+def test_language_stage_keeps_what_it_cannot_judge(docs, spark):
+    # Two made-up languages, and bytes that follow the habits of neither.
+    text = lambda letters, k: " ".join("".join(random.Random(k * 99 + i).choices(letters, k=4)) for i in range(60))
+    texts = [text("kanutoi", k) for k in range(30)] + [text("schlwrft", k) for k in range(30)]
+    named = docs(*texts, "жщюя " * 90, "12 3", None).withColumn("lang", F.when(F.col("doc_id") < 60, F.floor(F.col("doc_id") / 30).cast("string")))
+    trees = learn(named, per_language=20)
+    usual = usual_bits(named, trees, per_language=20)
+    found = {r.doc_id: r.x for r in named.select("doc_id", language(F.col("text"), trees).alias("x")).collect()}
+    assert all(found[i].bits < 1.2 * usual for i in range(60)) and found[60].bits > 1.5 * usual and found[61].bits is None
+    assert corpus_pipeline.known_language(spark, named.drop("lang").withColumn("lang", F.lit(None).cast("string")), "").count() == 63
