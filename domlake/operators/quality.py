@@ -19,7 +19,7 @@ from domlake.functions.cleaning import (
 )
 from domlake.operators.cleaning import clean
 from domlake.operators.joins import join_small, semi_join_small
-from domlake.schema import CLEANED_TEXT_COLUMNS, MART_COLUMNS, REGISTER_COLUMNS
+from domlake.schema import CLEAN_SCHEMA, CLEANED_TEXT_COLUMNS, MART_COLUMNS, REGISTER_COLUMNS
 from domlake.workspace import checkpoint
 
 
@@ -250,3 +250,40 @@ def region_spelling_variants(df: DataFrame) -> DataFrame:
         .where(F.col("_variants") >= 2)
         .select("folded", "region", "n_rows")
     )
+
+
+# What reads as a number: digits as a whole, for doubles also a fraction and an exponent.
+WHOLE_TEXT = r"^[+-]?[0-9]+\z"
+NUMBER_TEXT = r"^[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\z"
+NUMBER_TYPES = ("int", "bigint", "double")
+
+
+def type_drift(cleaned: DataFrame, days: DataFrame) -> DataFrame:
+    """Per day of ``days`` the columns whose values have another type than declared.
+
+    A column's type on a day is the narrowest of int, bigint, double and string
+    that reads all its values, and string if it has none.  A narrower number in a
+    wider column is no drift.  Flags of all columns come from one aggregation, and
+    combine over files, so no day is read by itself.
+    """
+    declared = {field.name: field.dataType.simpleString() for field in CLEAN_SCHEMA}
+    fits = {
+        "int": lambda c: c.rlike(WHOLE_TEXT) & c.try_cast("int").isNotNull(),
+        "bigint": lambda c: c.rlike(WHOLE_TEXT) & c.try_cast("bigint").isNotNull(),
+        "double": lambda c: c.rlike(NUMBER_TEXT),
+    }
+    flags = []
+    for name, kind in declared.items():
+        if kind == "string":
+            flags += [F.bool_and(F.when(F.col(name).isNotNull(), test(F.col(name)))).alias(f"{name} {number}") for number, test in fits.items()]
+        else:
+            flags.append(F.max(F.col(name).isNotNull()).alias(f"{name} filled"))
+    found = days.join(cleaned.groupBy("snapshot_date").agg(*flags), "snapshot_date", "left")
+
+    def inferred(name, kind):
+        if kind != "string":
+            return F.when(F.col(f"{name} filled"), kind).otherwise("string")
+        return F.coalesce(*(F.when(F.col(f"{name} {number}"), number) for number in NUMBER_TYPES), F.lit("string"))
+
+    columns = [F.struct(F.lit(n).alias("name"), F.lit(k).alias("declared_type"), inferred(n, k).alias("inferred_type")) for n, k in declared.items()]
+    return found.select("snapshot_date", F.inline(F.array(*columns))).where("declared_type <> inferred_type")

@@ -39,3 +39,22 @@ def approx_quantiles(df: DataFrame, col: str = "maintenance_year", by=DAY, qs=QU
     return sketch.select(*by, F.posexplode("_v").alias("_i", "_year")).select(
         *by, F.element_at(q_values, F.col("_i") + 1).alias("q"), F.col("_year").cast("int").alias("year")
     )
+
+
+def daily_sketches(rows: DataFrame, registers: int = DISTINCT_REGISTERS) -> DataFrame:
+    """One small sketch of the houses of each snapshot day and region, which can be merged later."""
+    return rows.groupBy(*DAY, "region").agg(F.hll_sketch_agg("house_id", registers).alias("houses"))
+
+
+def distinct_by_span(sketches: DataFrame) -> DataFrame:
+    """About how many different houses each region had from first_day to last_day, for any two days.
+
+    ``sketches`` come from ``daily_sketches``.  A house seen on several days counts
+    once.  Only sketches are read and merged, one per day, region and span, so the
+    work does not depend on the number of rows behind them.
+    """
+    days = sketches.select(F.col("snapshot_date").alias("first_day")).distinct()
+    spans = days.join(days.withColumnRenamed("first_day", "last_day"), F.col("first_day") <= F.col("last_day"))
+    inside = F.col("snapshot_date").between(F.col("first_day"), F.col("last_day"))
+    merged = sketches.join(F.broadcast(spans), inside).groupBy("first_day", "last_day", "region").agg(F.hll_union_agg("houses").alias("houses"))
+    return merged.select("first_day", "last_day", "region", F.hll_sketch_estimate("houses").alias("n_houses"))

@@ -75,13 +75,14 @@ def archive_audit(spark: SparkSession, tables: str) -> DataFrame:
 
     ``duplicate_of`` compares SHA-256 digests and lengths of the whole
     archive bytes; ``n_rows`` counts the data rows of the first member of
-    usable archives.
+    usable archives.  Archives that are damaged or begin with a folder are
+    classified by what is known of them; a ``damaged`` side output has the reason.
     """
     inbox = archives(spark, tables)
     d = checkpoint(arc.directory(inbox))
+    _store(d.where("error <> 'empty'").select("archive_path", "error"), f"{run_dir(spark, 'archive_audit')}/damaged")
     status = (
-        F.when(F.col("error") == "empty", F.lit("empty"))
-        .when(F.col("error").isNotNull(), F.lit("unreadable"))
+        F.when(F.col("n_members") == 0, F.lit("empty"))
         .when(arc.unsafe_name("first_member"), F.lit("unsafe"))
         .otherwise(F.lit("ok"))
     )

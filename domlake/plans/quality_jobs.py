@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from domlake.operators import quality
+from domlake.operators import differences, quality
 from domlake.operators.cleaning import clean, conform, rejects, split_conformed
 from domlake.operators.history import house_versions
 from domlake.operators.same_buildings import same_buildings
 from domlake.plans.tables import live, live_cleaned, mart, snapshots
-from domlake.workspace import run_dir
+from domlake.workspace import checkpoint, run_dir
 
 
 def duplicate_house_ids(spark: SparkSession, tables: str) -> DataFrame:
@@ -87,3 +87,15 @@ def same_building_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Houses registered under several ids, by shared address, with one common id for each group."""
     accepted, _ = split_conformed(live_cleaned(spark, tables))
     return same_buildings(accepted)
+
+
+def mart_differences(spark: SparkSession, tables: str) -> DataFrame:
+    """Houses and days that late or replaced files made wrong in a mart loaded day by day.
+
+    The rows to remove from that mart and to add to it are written to a
+    ``changes`` side output, with how often each.
+    """
+    rows, run = snapshots(spark, tables), run_dir(spark, "mart_differences")
+    loads = checkpoint(differences.counting_loads(rows))
+    differences.late_changes(rows, loads).write.parquet(f"{run}/changes")
+    return differences.changed_houses(rows, loads, spark.read.parquet(f"{run}/changes"))

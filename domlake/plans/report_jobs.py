@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from domlake.operators import reports, sketches
 from domlake.operators.cleaning import clean, conform, larger_than, require, split_conformed
-from domlake.plans.tables import live_cleaned, mart, snapshots
+from domlake.plans.tables import live, live_cleaned, mart, snapshots
+from domlake.sources.partitioned import replace_partitions
+from domlake.workspace import run_dir
 
 
 def empty_row_count(spark: SparkSession, tables: str) -> DataFrame:
@@ -72,6 +74,17 @@ def approx_distinct_houses(spark: SparkSession, tables: str) -> DataFrame:
     return sketches.approx_distinct(live_cleaned(spark, tables))
 
 
+def distinct_houses_by_span(spark: SparkSession, tables: str) -> DataFrame:
+    """About how many different buildings each region had over any span of snapshot days.
+
+    Daily summaries are stored in one folder per day, so that a new or reloaded
+    day replaces only its own; all spans are answered from them.
+    """
+    stored = f"{run_dir(spark, 'distinct_houses')}/daily"
+    replace_partitions(sketches.daily_sketches(live(spark, tables)), stored, "snapshot_date")
+    return sketches.distinct_by_span(spark.read.parquet(stored))
+
+
 def approx_year_quantiles(spark: SparkSession, tables: str) -> DataFrame:
     """Approximate construction-year quantiles per snapshot day."""
     return sketches.approx_quantiles(live_cleaned(spark, tables))

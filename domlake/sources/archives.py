@@ -29,14 +29,20 @@ UNREADABLE = (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, Run
 
 
 def _first(content):
-    """Number of entries, and the first one's name and bytes (None in an empty archive)."""
-    archive = zipfile.ZipFile(io.BytesIO(content))
-    entries = archive.infolist()
-    if not entries:
-        return 0, None, None
-    if entries[0].is_dir():
-        raise ValueError("the first entry is a folder")
-    return len(entries), entries[0].filename, archive.read(entries[0])
+    """Number of entries, name and bytes of the first one, and what is wrong with the archive.
+
+    What is known before the damage is kept.  A folder has no bytes.
+    """
+    n, name = 0, None
+    try:
+        archive = zipfile.ZipFile(io.BytesIO(content))
+        entries = archive.infolist()
+        if not entries:
+            return 0, None, None, "empty"
+        n, name = len(entries), entries[0].filename
+        return n, name, archive.read(entries[0]), "the first entry is a folder" if entries[0].is_dir() else None
+    except UNREADABLE as exc:
+        return n, name, None, f"unreadable: {exc}"
 
 
 def _directory(batches):
@@ -44,27 +50,16 @@ def _directory(batches):
     for pdf in batches:
         out = []
         for path, content in zip(pdf["archive_path"], pdf["content"]):
-            try:
-                n, name, data = _first(content)
-            except UNREADABLE as exc:
-                out.append((path, None, None, None, f"unreadable: {exc}"))
-                continue
-            out.append((path, n, name, len(data), None) if n else (path, 0, None, None, "empty"))
-        yield pd.DataFrame(out, columns=["archive_path", "n_members", "first_member", "member_bytes", "error"])
+            n, name, data, error = _first(content)
+            out.append((path, n, name, None if data is None else len(data), error))
+        yield pd.DataFrame(out, columns=["archive_path", "n_members", "first_member", "member_bytes", "error"]).astype({"member_bytes": "Int64"})
 
 
 def _first_members(batches):
-    """The first member, in archive order, of each readable non-empty archive."""
+    """The first member, in archive order, of each archive from which it can be read."""
     for pdf in batches:
-        out = []
-        for path, content in zip(pdf["archive_path"], pdf["content"]):
-            try:
-                n, name, data = _first(content)
-            except UNREADABLE:
-                continue
-            if n:
-                out.append((path, name, data))
-        yield pd.DataFrame(out, columns=["archive_path", "member", "content"])
+        found = ((path, *_first(content)[1:3]) for path, content in zip(pdf["archive_path"], pdf["content"]))
+        yield pd.DataFrame([x for x in found if x[2] is not None], columns=["archive_path", "member", "content"])
 
 
 def read_inbox(spark, path: str) -> DataFrame:

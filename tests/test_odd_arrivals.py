@@ -64,7 +64,11 @@ def test_damaged_archives_are_listed_and_the_others_land(spark):
     }
     assert [r.raw_path for r in manifest.collect()] == ["raw/20261209/a.csv"]
     members, errors = arc.extract_archives(given)
-    assert members.count() == 1 and errors.count() == 3
+    # An entry that is a folder has a name, but no bytes.
+    assert {r.member: bytes(r.content) for r in members.collect()} == {"a.csv": csv_of(1), "data/": b""}
+    assert errors.count() == 3
+    known = {r.archive_path: (r.n_members, r.first_member) for r in arc.directory(given).collect()}
+    assert known == {"inbox/0.zip": (1, "a.csv"), "inbox/1.zip": (1, "b.csv"), "inbox/2.zip": (1, "data/"), "inbox/3.zip": (0, None)}
 
 
 def test_a_day_without_rows_replaces_the_old_rows(spark):
