@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CACHED_PIECES = 1_000_000
+CACHED_PIECES = 500_000
 
 
 def gather(values: np.ndarray, starts: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -24,7 +24,7 @@ def cut(data: np.ndarray, edges: np.ndarray) -> pa.Array:
 class PieceIds:
     """Looks up whole arrays of pieces; ``encode`` gives the ids of those that are new.
 
-    Known pieces and their ids are flat arrays, so that a million take little
+    Known pieces and their ids are flat arrays, so that many take little
     memory.  When there are more, all are forgotten.
     """
 
