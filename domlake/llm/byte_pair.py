@@ -10,6 +10,7 @@ Each distinct slice between cuts is then merged by rank once and remembered.
 import base64
 import functools
 import heapq
+import itertools
 import sys
 import unicodedata
 
@@ -129,13 +130,19 @@ class BytePairs:
         self.size = max(ranks.values()) + 1
         halves = ((token[:k], token[k:], rank) for token, rank in ranks.items() for k in range(1, len(token)))
         self.pairs = {ranks[a] * self.size + ranks[b]: rank for a, b, rank in halves if a in ranks and b in ranks}
-        self.slices = PieceIds(lambda new: map(self.merged, new))
+        self.slices = PieceIds(self.merge_all)
         # The bytes of all tokens in a row, and the offset of each.
         tokens = {i: token for token, i in ranks.items()}
         tokens = [tokens.get(i, b"") for i in range(self.size)]
         self.text, self.lengths = np.frombuffer(b"".join(tokens), np.uint8), np.array([len(t) for t in tokens])
         self.offsets = np.cumsum(self.lengths) - self.lengths
 
+    def merge_all(self, pieces: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all slices in a row, and how many each has."""
+        found = list(map(self.merged, pieces))
+        counts = np.fromiter(map(len, found), np.int64, len(found))
+        return np.fromiter(itertools.chain.from_iterable(found), np.uint32, counts.sum()), counts
+
     def merged(self, piece: str) -> list[int]:
         """The ids of one slice."""
         data = piece.encode()

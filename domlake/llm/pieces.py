@@ -1,6 +1,6 @@
 """Token ids of the pieces of texts, each distinct piece encoded once."""
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -22,14 +22,14 @@ def cut(data: np.ndarray, edges: np.ndarray) -> pa.Array:
 
 
 class PieceIds:
-    """Looks up whole arrays of pieces; ``encode`` gives the ids of those that are new.
+    """Looks up whole arrays of pieces; ``encode`` gives the ids of all new ones in a row, and how many each has.
 
     Known pieces and their ids are flat arrays, so that many take little
-    memory.  When there are more, all are forgotten.
+    memory.  When there are more than ``most``, all are forgotten.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Iterable[Sequence[int]]]):
-        self.encode = encode
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], most: int = CACHED_PIECES):
+        self.encode, self.most = encode, most
         self.forget()
 
     def forget(self) -> None:
@@ -37,9 +37,7 @@ class PieceIds:
         self.ids, self.starts, self.counts = np.zeros(0, np.uint32), np.zeros(0, np.int64), np.zeros(0, np.int64)
 
     def learn(self, pieces: pa.Array) -> None:
-        found = list(self.encode(pieces.to_pylist()))
-        counts = np.fromiter(map(len, found), np.int64, len(found))
-        ids = np.fromiter((i for x in found for i in x), np.uint32, counts.sum())
+        ids, counts = self.encode(pieces.to_pylist())
         self.known = pa.concat_arrays([self.known, pieces])
         self.starts = np.concatenate([self.starts, len(self.ids) + np.cumsum(counts) - counts])
         self.counts, self.ids = np.concatenate([self.counts, counts]), np.concatenate([self.ids, ids])
@@ -49,7 +47,7 @@ class PieceIds:
         encoded = pieces.dictionary_encode()
         at = pc.index_in(encoded.dictionary, self.known)
         if at.null_count:
-            if len(self.known) + at.null_count > CACHED_PIECES:
+            if len(self.known) + at.null_count > self.most:
                 self.forget()
                 at = pa.nulls(len(at), pa.int32())
             new = pc.is_null(at).to_numpy(zero_copy_only=False)

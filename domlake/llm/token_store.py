@@ -22,6 +22,7 @@ from domlake.llm.elias_fano import EliasFano
 from domlake.llm.pieces import PieceIds, cut
 
 BLOCK_BYTES = 1 << 22
+CACHED_WORDS = 1_000_000
 # What surely separates words: other white space is left to the tokenizer.
 GAPS = np.isin(np.arange(256), [0x20, 0x0A])
 BLOCK = pa.schema(
@@ -45,9 +46,20 @@ class WordEncoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
-        model = Tokenizer.from_file(path)
-        self.id_bytes = 2 if model.get_vocab_size() <= 1 << 16 else 4
-        self.words = PieceIds(lambda words: (e.ids for e in model.encode_batch_fast(words, add_special_tokens=False)))
+        self.model = Tokenizer.from_file(path)
+        self.id_bytes = 2 if self.model.get_vocab_size() <= 1 << 16 else 4
+        self.words = PieceIds(self.encode_words, CACHED_WORDS)
+
+    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each has: many words are one text, told apart by offsets."""
+        ids, counts = [], []
+        groups = [words[i : i + 1000] for i in range(0, len(words), 1000)]
+        for found, group in zip(self.model.encode_batch([" ".join(g) for g in groups], add_special_tokens=False), groups):
+            starts = np.cumsum([0, *(len(w) + 1 for w in group[:-1])])
+            places = np.fromiter((start for start, _ in found.offsets), np.int64, len(found.ids))
+            ids.append(np.array(found.ids, np.uint32))
+            counts.append(np.bincount(np.searchsorted(starts, places, "right") - 1, minlength=len(group)))
+        return np.concatenate(ids), np.concatenate(counts)
 
     def encode(self, data: np.ndarray, bounds: np.ndarray, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of a slice of texts, ``end_id`` after each text, and where each text ends among them."""
