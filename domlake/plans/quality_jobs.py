@@ -4,9 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from domlake.operators import differences, quality
 from domlake.operators.cleaning import clean, conform, rejects, split_conformed
+from domlake.operators.dependencies import column_dependencies as find_dependencies
 from domlake.operators.history import house_versions
+from domlake.operators.nearest import nearest_other_address as find_nearest
 from domlake.operators.same_buildings import same_buildings
+from domlake.plans.current import latest_rows
 from domlake.plans.tables import live, live_cleaned, mart, snapshots
+from domlake.schema import REGISTER_COLUMNS
 from domlake.workspace import checkpoint, run_dir
 
 
@@ -99,3 +103,21 @@ def mart_differences(spark: SparkSession, tables: str) -> DataFrame:
     loads = checkpoint(differences.counting_loads(rows))
     differences.late_changes(rows, loads).write.parquet(f"{run}/changes")
     return differences.changed_houses(rows, loads, spark.read.parquet(f"{run}/changes"))
+
+
+def nearest_other_address(spark: SparkSession, tables: str) -> DataFrame:
+    """For each building's current row, the nearest building with another address and its distance."""
+    accepted, _ = split_conformed(live_cleaned(spark, tables))
+    return find_nearest(latest_rows(accepted, "snapshot_date")[0])
+
+
+def column_dependencies(spark: SparkSession, tables: str) -> DataFrame:
+    """Columns of the mart that determine others, alone or together, with few exceptions.
+
+    The rows that break a rule are stored as the table ``exceptions``.
+    """
+    run = run_dir(spark, "column_dependencies")
+    mart(spark, tables).select(*REGISTER_COLUMNS).distinct().write.parquet(f"{run}/rows")
+    rules, exceptions = find_dependencies(spark.read.parquet(f"{run}/rows"), REGISTER_COLUMNS)
+    exceptions.write.parquet(f"{run}/exceptions")
+    return rules

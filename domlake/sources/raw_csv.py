@@ -149,6 +149,25 @@ def read_raw(
     return out.repartition(partitions) if partitions else out
 
 
+def read_texts(spark: SparkSession, paths, columns, raw_root: str = None) -> DataFrame:
+    """The fields of ``columns`` as they stand in the files, with ``raw_path`` and ``record_no``.
+
+    Records count from 1 in the order of their file; blank lines are none.
+    """
+    headers = checkpoint(read_headers(spark, paths))
+    # One task reads a whole file, so ids that increase within a task follow its order.
+    rows = checkpoint(_positional(spark, paths, ENCODING, '"', _width(headers)).withColumn("_id", F.monotonically_increasing_id()))
+    bound = join_small(rows, headers.join(rows.groupBy("file").agg(F.min("_id").alias("_first")), "file"), "file")
+    number = (F.col("_id") - F.col("_first") + 1).alias("record_no")
+    return bound.select(_relative(F.col("file"), raw_root).alias("raw_path"), number, *[_by_header(c).alias(c) for c in columns])
+
+
+def typed(texts: DataFrame) -> DataFrame:
+    """``texts`` with the register columns it has in the types of raw rows; what cannot be read is NULL."""
+    kinds = {f.name: f.dataType for f in RAW_SCHEMA.fields if f.name in texts.columns}
+    return texts.withColumns({c: F.col(c).try_cast(kind) for c, kind in kinds.items()})
+
+
 def file_path():
     """The scanned file's path, decoded to match the file listing.
 
