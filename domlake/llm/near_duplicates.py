@@ -145,9 +145,15 @@ def _keys_of_mixed(keys: DataFrame, texts: DataFrame, width: int, percent: int)
 
 
 def _rest(keys: DataFrame, percent: int) -> DataFrame:
-    """Pairs of nodes with a common key from different components."""
+    """Pairs of nodes with a common key from different components.
+
+    The smaller set of a pair needs an overlap that would do for two sets of its
+    own size.  Its keys are picked by that before they are joined, which leaves
+    out pages that share much of a template but too little to be linked.
+    """
     a, b = (keys.select("key", *[F.col(c).alias(f"{c}_{x}") for c in ("node", "size", "component", "left")]) for x in "ab")
-    close = (F.col("node_a") < F.col("node_b")) & (F.col("component_a") != F.col("component_b"))
+    a = a.where(_room(F.col("left_a"), 2 * F.col("size_a"), percent))
+    close = (F.struct("size_a", "node_a") < F.struct("size_b", "node_b")) & (F.col("component_a") != F.col("component_b"))
     close &= _room(F.least("left_a", "left_b"), F.col("size_a") + F.col("size_b"), percent)
     return a.join(b, "key").where(close).select(*_pair("node_a", "node_b"))
 

@@ -12,7 +12,8 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-DOUBLE_SUFFIXES = ("co.uk", "org.uk", "com.au", "com.br", "co.jp", "co.nz", "co.in", "co.za")
+# Labels under which countries register domains, as in example.co.uk.
+COUNTRY_LABELS = ("ac", "co", "com", "edu", "go", "gob", "gouv", "gov", "gv", "mil", "ne", "net", "nom", "or", "org", "sch")
 
 
 def host_and_path(url: Column) -> Column:
@@ -50,22 +51,32 @@ def _shrunk(groups: DataFrame, prior: Column) -> DataFrame:
     return groups.withColumns({"a": F.col("good") + strength * prior, "b": F.col("n") - F.col("good") + strength * (1 - prior)})
 
 
-def reputations(pages: DataFrame, z: float = 2.0) -> DataFrame:
+def registered(host: Column, labels: Iterable[str] = COUNTRY_LABELS) -> Column:
+    """The registered domain of a host and that domain's suffix, as a struct.
+
+    A suffix is the last label, or the last two where one of ``labels`` stands
+    before a country's two letters.  An IP address is a domain of its own; all
+    addresses have the suffix ``[]``.
+    """
+    bare = F.regexp_replace(host, r"\.?(:[0-9]*)?$", "")
+    address = bare.rlike(r"^([0-9]+(\.[0-9]+){3}|\[.*\])$")
+    double = bare.rlike(rf"(^|\.)({'|'.join(labels)})\.[a-z]{{2}}$")
+    last = lambda n: F.call_function("substring_index", bare, F.lit("."), -n)
+    return F.struct(
+        F.when(address, bare).otherwise(last(F.when(double, 3).otherwise(2))).alias("domain"),
+        F.when(address, "[]").otherwise(last(F.when(double, 2).otherwise(1))).alias("suffix"),
+    )
+
+
+def reputations(pages: DataFrame, z: float = 2.0, labels: Iterable[str] = COUNTRY_LABELS) -> DataFrame:
     """For each host its labelled pages, shrunken rate of good ones, and that rate's bounds.
 
     ``pages`` has a row per page: host, and good (true, false or null where not
     labelled).  The bounds lie ``z`` standard deviations of the posterior apart
-    from its mean.
+    from its mean.  ``labels`` are those that ``registered`` takes.
     """
-    bare = F.regexp_replace("host", r"\.?(:[0-9]*)?$", "")
-    double = F.substring_index(bare, ".", -2).isin(*DOUBLE_SUFFIXES)
-    last = lambda n: F.call_function("substring_index", bare, F.lit("."), -n)
     hosts = pages.groupBy("host").agg(F.count("good").alias("n"), F.coalesce(F.sum(F.col("good").cast("int")), F.lit(0)).alias("good"))
-    hosts = hosts.select(
-        "*",
-        last(F.when(double, 3).otherwise(2)).alias("domain"),
-        last(F.when(double, 2).otherwise(1)).alias("suffix"),
-    )
+    hosts = hosts.select("*", registered(F.col("host"), labels).alias("_r")).select("*", "_r.*").drop("_r")
     add = [F.sum("n").alias("n"), F.sum("good").alias("good")]
     total = hosts.agg(*add).first()
     overall = F.lit(((total["good"] or 0) + 0.5) / ((total["n"] or 0) + 1))

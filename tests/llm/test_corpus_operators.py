@@ -9,9 +9,9 @@ import corpus_pipeline
 from domlake.operators.components import components
 from domlake.llm.decontamination import with_leaks
 from domlake.llm.language_id import language, learn, usual_bits
-from domlake.llm.near_duplicates import near_duplicates
+from domlake.llm.near_duplicates import _rare_keys, _rest, near_duplicates
 from domlake.llm.quotation_links import reply_order
-from domlake.llm.url_reputation import host_and_path, judge
+from domlake.llm.url_reputation import host_and_path, judge, registered
 
 
 def words(n, seed):
@@ -43,6 +43,16 @@ def test_near_duplicates_equal_all_pairs(docs):
     assert [(r.n_shingles, r.component_id) for r in rows] == [(len(s), g) for s, g in zip(sets, group)]
 
 
+def test_pages_of_one_template_make_no_pairs(spark):
+    # Sets made up for the test: 85 common hashes and 15 of each page's own, a similarity of 0.74; and two that are similar.
+    sets = [[*range(85), *range(1000 * i, 1000 * i + 15)] for i in range(1, 61)] + [[*range(90), 91], [*range(89), 92]]
+    rows = spark.createDataFrame([(i, x, len(x)) for i, x in enumerate(sets)], "node long, set array<long>, size int")
+    keys = _rare_keys(rows, "set", 0.8).select("key", "node", "size", (F.col("size") - F.col("rank")).alias("left"))
+    pairs = _rest(keys.withColumn("component", F.col("node")), 80).distinct().collect()
+    similar = {(i, j) for j, b in enumerate(sets) for i, a in enumerate(sets[:j]) if 100 * len({*a} & {*b}) >= 80 * len({*a, *b})}
+    assert (60, 61) in similar and similar <= {tuple(p) for p in pairs} and not [p for p in pairs if p.b < 60]
+
+
 def test_near_duplicates_of_odd_rows(docs, spark):
     assert near_duplicates(docs().limit(0)).count() == 0
     rows = spark.createDataFrame([(None, "a b"), (1, "a b"), (1, "a b"), (2, "A  b")], "doc_id long, text string")
@@ -95,6 +105,15 @@ def test_url_verdicts(spark):
     assert judge(pages.select("url", "good", "u.*").limit(0), []).count() == 0
 
 
+def test_registered_domains(spark):
+    known = {
+        "a.b.example.com": ("example.com", "com"), "x.example.gov.uk:80": ("example.gov.uk", "gov.uk"), "a.example.co.kr.": ("example.co.kr", "co.kr"),
+        "co.uk": ("co.uk", "co.uk"), "www.com.de": ("www.com.de", "com.de"), "10.0.0.1:8080": ("10.0.0.1", "[]"), "[::1]:80": ("[::1]", "[]"), "": ("", ""), "localhost": ("localhost", "localhost"),
+    }
+    rows = spark.createDataFrame([(h,) for h in known], "host string").select("host", registered(F.col("host")).alias("r"))
+    assert {r.host: tuple(r.r) for r in rows.collect()} == known
+
+
 def test_replies_are_ordered_and_lose_their_quotes(spark):
     # A made-up exchange: 3 answers 1 and not 2; 4 answers 3 and carries its quotes along.
     rows = [
