@@ -4,10 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from domlake.functions.cleaning import PLACEHOLDER
-from domlake.operators.cleaning import clean, conform, house_id_reason
+from domlake.operators.cleaning import clean, conform, house_id_reason, split_conformed
+from domlake.operators.history import changes_since_last_row
 from domlake.operators.joins import join_small
-from domlake.plans.inbox_runs import DELIVERIES
-from domlake.plans.tables import read_table
+from domlake.plans.inbox_runs import DELIVERIES, accepted_deliveries
+from domlake.plans.tables import archives, live_cleaned, mart, read_table
+from domlake.schema import MART_COLUMNS
 from domlake.sources import archives as arc
 from domlake.sources.raw_csv import read_texts, typed
 from domlake.workspace import checkpoint, run_dir
@@ -62,3 +64,26 @@ def source_error_report(spark: SparkSession, tables: str) -> DataFrame:
     values, unusable = report_errors(read_table(spark, tables, DELIVERIES), lake)
     unusable.write.parquet(f"{lake}/unusable")
     return values
+
+
+def delivery_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Every value that a delivery adds, loses or changes against the last known row of its building.
+
+    Known is what the mart, the landed register, the inbox's archives and earlier
+    deliveries say.  Where a building has differing rows on a day, that day is passed
+    over and listed in the table ``passed_over``.
+    """
+    run, deliveries = run_dir(spark, "delivery_changes"), read_table(spark, tables, DELIVERIES)
+    without = lambda rows, days: rows.where(~F.col("run_date").isin(days)) if days else rows
+
+    register, _ = split_conformed(live_cleaned(spark, tables))
+    register = register.withColumnRenamed("snapshot_date", "run_date").select(*MART_COLUMNS)
+    replaced = [r.run_date for r in register.select("run_date").distinct().collect()]
+    known = without(mart(spark, tables).select(*MART_COLUMNS), replaced).union(register)
+    known = known.union(accepted_deliveries(archives(spark, tables), f"{run}/archives")[0])
+    delivered, replaced = accepted_deliveries(deliveries, f"{run}/deliveries")
+
+    days = deliveries.select(F.col("snapshot_date").alias("run_date"))
+    changes, conflicts = changes_since_last_row(without(known, replaced).union(delivered), days)
+    conflicts.write.parquet(f"{run}/passed_over")
+    return changes.select(F.col("run_date").alias("snapshot_date"), "house_id", "name", "change", "previous_date", "previous_value", "delivered_value")

@@ -15,7 +15,7 @@ from domlake.operators.cleaning import clean, split_conformed
 from domlake.operators.quality import type_drift
 from domlake.plans.daily import RAW_FILE_SCHEMA
 from domlake.plans.tables import mart, read_table
-from domlake.schema import REGISTER_COLUMNS
+from domlake.schema import MART_COLUMNS, REGISTER_COLUMNS
 from domlake.sources import archives as arc
 from domlake.sources.files import exists, scan_folders
 from domlake.sources.mart import copy_mart, load_mart, read_mart
@@ -92,6 +92,14 @@ def inbox_daily_runs(spark: SparkSession, tables: str) -> DataFrame:
     return spark.createDataFrame(done, RUN_SCHEMA)
 
 
+def accepted_deliveries(archives: DataFrame, lake: str) -> tuple[DataFrame, list[dt.date]]:
+    """Mart rows of all ``archives`` as runs over them leave them in the end, and the days with usable archives."""
+    entries = _land(archives, lake, f"{lake}/ledger/all")
+    days = [r.snapshot_date for r in entries.where("status = 'landed'").select("snapshot_date").distinct().collect()]
+    accepted, _ = split_conformed(landed_days(archives.sparkSession, lake, days))
+    return accepted.withColumnRenamed("snapshot_date", "run_date").select(*MART_COLUMNS), days
+
+
 def stage_schema_drift(spark: SparkSession, tables: str) -> DataFrame:
     """Columns of each delivered day whose values no longer have the type that cleaning gives them."""
     lake = run_dir(spark, "stage_schema_drift")

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from domlake.operators import differences, quality
 from domlake.operators.cleaning import clean, conform, rejects, split_conformed
 from domlake.operators.dependencies import column_dependencies as find_dependencies
+from domlake.operators.estimates import estimate_areas
 from domlake.operators.history import house_versions
 from domlake.operators.nearest import nearest_other_address as find_nearest
 from domlake.operators.same_buildings import same_buildings
@@ -121,3 +122,8 @@ def column_dependencies(spark: SparkSession, tables: str) -> DataFrame:
     rules, exceptions = find_dependencies(spark.read.parquet(f"{run}/rows"), REGISTER_COLUMNS)
     exceptions.write.parquet(f"{run}/exceptions")
     return rules
+
+
+def missing_area_estimates(spark: SparkSession, tables: str) -> DataFrame:
+    """The floor area of each building in its latest mart row, and an estimate of it from comparable buildings."""
+    return estimate_areas(latest_rows(mart(spark, tables), "run_date")[0])
