@@ -53,6 +53,14 @@ def test_region_counts_follow_reloads_and_ignore_stale_files(spark):
     assert got == {(D1, "A"): 1, (D1, "B"): 1, (D2, "A"): 1, (D2, "B"): 1}
 
 
+def test_each_load_updates_the_region_counts_however_many_arrive_together(spark):
+    expected = [(T[0], D1, "A", 2), (T[0], D1, "B", 1), (T[1], D2, "A", 1), (T[1], D2, "B", 1), (T[2], D1, "A", 1)]
+    for loads in (LOADS, [sum(LOADS[:3], [])]):
+        run = stream_all(spark, loads, region_counts.start)
+        found = spark.read.parquet(f"{run}/state/updates").select("loaded_at", "snapshot_date", "region", "objects_count")
+        assert sorted(map(tuple, found.collect())) == expected
+
+
 def test_current_houses_newest_day_wins(spark):
     run = stream_all(spark, LOADS, current_houses.start)
     got = {r.house_id: (r.square, r.as_of_date) for r in current_houses.read_current(spark, f"{run}/state").collect()}
