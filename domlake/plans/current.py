@@ -15,14 +15,12 @@ ROW = [c for c in REGISTER_COLUMNS if c != "house_id"]
 CURRENT_COLUMNS = REGISTER_COLUMNS + ["as_of_date"]
 
 
-def latest_rows(rows: DataFrame, day: str):
-    """Per house, its row of the greatest ``day``; ``(ok, conflicts)``.
+def deciding_rows(rows: DataFrame, day: str) -> DataFrame:
+    """Per house its greatest ``day`` as ``as_of_date``, with one of that day's rows, their number and whether they ``differ``.
 
     One aggregation per (house, day) keeps the least and the greatest row
     (struct order, NULL equal to NULL, NaN equal to NaN): when they are
-    equal all of that day's rows are exact repeats of one row.  A house whose
-    greatest day holds differing rows goes to ``conflicts`` (house_id,
-    as_of_date, n_rows) instead.
+    equal all of that day's rows are exact repeats of one row.
     """
     row = F.struct(*ROW)
     per_day = rows.groupBy("house_id", day).agg(
@@ -30,12 +28,21 @@ def latest_rows(rows: DataFrame, day: str):
     )
     per_day = per_day.select("house_id", day, "n_rows", (F.col("lo") != F.col("hi")).alias("differ"), F.col("lo").alias("row"))
     best = per_day.groupBy("house_id").agg(F.max(F.struct(day, "differ", "n_rows", "row")).alias("b"))
-    flat = best.select("house_id", F.col(f"b.{day}").alias("as_of_date"), "b.differ", "b.n_rows", "b.row")
-    ok = flat.where(~F.col("differ")).select("house_id", "row.*", "as_of_date").select(*CURRENT_COLUMNS)
-    conflicts = flat.where(F.col("differ")).select("house_id", "as_of_date", F.col("n_rows").cast("bigint").alias("n_rows"))
+    return best.select("house_id", F.col(f"b.{day}").alias("as_of_date"), "b.differ", "b.n_rows", "b.row")
+
+
+def split_conflicts(decided: DataFrame):
+    """``(ok, conflicts)`` of ``deciding_rows``: a house whose deciding rows differ gives no row but a conflict (house_id, as_of_date, n_rows)."""
+    ok = decided.where(~F.col("differ")).select("house_id", "row.*", "as_of_date").select(*CURRENT_COLUMNS)
+    conflicts = decided.where(F.col("differ")).select("house_id", "as_of_date", F.col("n_rows").cast("bigint").alias("n_rows"))
     return ok, conflicts
 
 
+def latest_rows(rows: DataFrame, day: str):
+    """Per house, its row of the greatest ``day``; ``(ok, conflicts)``."""
+    return split_conflicts(deciding_rows(rows, day))
+
+
 def merge_current(target: DataFrame, source: DataFrame) -> DataFrame:
     """Upsert ``source`` (one row per house) into ``target`` (one row per house).
 

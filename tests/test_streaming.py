@@ -61,6 +61,16 @@ def test_each_load_updates_the_region_counts_however_many_arrive_together(spark)
         assert sorted(map(tuple, found.collect())) == expected
 
 
+def test_current_houses_of_loads_that_arrive_together(spark):
+    late = [row(1, "A", D1, "raw/20261201/late.csv", T[3], "7"), row(4, "B", D2, "raw/20261202/late.csv", T[3], "8")]
+    emptied = [row(1, "A", D1, "raw/20261202/f.csv", T[3], "9")]
+    run = stream_all(spark, [sum(LOADS, []), late, emptied], current_houses.start)
+    got = {r.house_id: (r.square, r.as_of_date) for r in current_houses.read_current(spark, f"{run}/state").collect()}
+    # The reload of day 2 takes house 4's differing row away, and leaves three rows of house 1 on day 1.
+    assert got == {3: (90.0, D1), 4: (8.0, D2)}
+    assert [(r.house_id, r.n_rows) for r in current_houses.read_conflicts(spark, f"{run}/state").collect()] == [(1, 3)]
+
+
 def test_current_houses_newest_day_wins(spark):
     run = stream_all(spark, LOADS, current_houses.start)
     got = {r.house_id: (r.square, r.as_of_date) for r in current_houses.read_current(spark, f"{run}/state").collect()}
