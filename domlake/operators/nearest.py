@@ -4,12 +4,14 @@ Positions are points in space, in metres from a corner of the cube around the
 Earth, so neither the 180th meridian nor the poles are special.  Space is cut
 into cubes with sides of powers of two:
 
-1. each place looks for another address in the cubes of all sizes that
-   hold it; the nearest one seen limits the distance;
+1. each place looks for another address in the cubes that hold it, from small
+   ones to large ones until it meets one; the nearest one seen limits the distance;
 2. it is then compared with what lies in the few cubes that a ball of that
    radius touches, their side being at least the ball's diameter.
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,6 +25,8 @@ EARTH_RADIUS = 6_371_000
 # touches so few cubes that a table of them can be broadcast; one of 2^24 m
 # holds the whole Earth and one of 2^25 m any ball that a search needs.
 FINEST, COARSE, WHOLE = 4, 17, 24
+# Sizes that are searched together; most places find another address in the first.
+SEARCHES = [range(FINEST, 8), range(8, 12), range(12, COARSE), range(COARSE, WHOLE + 1)]
 POINT = ["x", "y", "z"]
 CUBE = ["level", "cx", "cy", "cz"]
 SPOT = ["latitude", "longitude", "place"]
@@ -53,10 +57,15 @@ def _in_cubes(spots: DataFrame, levels: range) -> DataFrame:
     return one.withColumns({f"c{axis}": F.floor(F.col(axis) / F.pow(F.lit(2.0), "level")) for axis in POINT})
 
 
+def _ends(stored: DataFrame, levels: range) -> DataFrame:
+    """The least and the greatest place of each cube, as ``one`` and ``two``."""
+    sample = F.struct("place", *POINT)
+    return _in_cubes(stored, levels).groupBy(*CUBE).agg(F.min(sample).alias("one"), F.max(sample).alias("two"))
+
+
 def _limits(spots: DataFrame, stored: DataFrame, levels: range) -> DataFrame:
     """``spots`` that share a cube with another address, with the distance to the nearest one seen as ``reach``."""
-    sample = F.struct("place", *POINT)
-    mixed = _in_cubes(stored, levels).groupBy(*CUBE).agg(F.min(sample).alias("one"), F.max(sample).alias("two")).where("one.place != two.place")
+    mixed = _ends(stored, levels).where("one.place != two.place")
 
     def away(other):
         squares = sum(F.pow(F.col(axis) - F.col(f"{other}.{axis}"), F.lit(2.0)) for axis in POINT)
@@ -99,9 +108,13 @@ def nearest_other_address(houses: DataFrame, crowd: int = CROWD) -> DataFrame:
     order = F.row_number().over(Window.partitionBy(*SPOT[:2]).orderBy("first"))
     stored = checkpoint(spots.withColumn("_n", order).where("_n <= 2").drop("_n"))
 
-    near = checkpoint(_limits(spots, stored, range(FINEST, COARSE)))
-    far = _limits(spots.join(near, SPOT, "left_anti"), stored, range(COARSE, WHOLE + 1))
-    asking = checkpoint(_touched(near.union(far)))
+    limits, alone, ends = [], spots, stored.select("place", *POINT)
+    for levels in SEARCHES:
+        limits.append(checkpoint(_limits(alone, ends, levels)))
+        alone = checkpoint(alone.join(limits[-1], SPOT, "left_anti"))
+        # Larger cubes have the same ends if only those of the cubes within them are kept.
+        ends = checkpoint(_ends(ends, levels[-1:]).select(F.explode(F.array_distinct(F.array("one", "two"))).alias("end")).select("end.*"))
+    asking = checkpoint(_touched(reduce(DataFrame.union, limits)))
 
     levels = sorted(r.level for r in asking.select("level").distinct().collect())
     held = _in_cubes(stored, levels).select(*CUBE, F.struct(*SPOT, "first").alias("other"), F.col("place").alias("apart"))

@@ -15,14 +15,14 @@ ROW = [c for c in REGISTER_COLUMNS if c != "house_id"]
 CURRENT_COLUMNS = REGISTER_COLUMNS + ["as_of_date"]
 
 
-def deciding_rows(rows: DataFrame, day: str) -> DataFrame:
+def deciding_rows(rows: DataFrame, day: str, columns: list[str] = ROW) -> DataFrame:
     """Per house its greatest ``day`` as ``as_of_date``, with one of that day's rows, their number and whether they ``differ``.
 
     One aggregation per (house, day) keeps the least and the greatest row
     (struct order, NULL equal to NULL, NaN equal to NaN): when they are
-    equal all of that day's rows are exact repeats of one row.
+    equal all of that day's rows are exact repeats of one row.  ``columns`` make up a row.
     """
-    row = F.struct(*ROW)
+    row = F.struct(*columns)
     per_day = rows.groupBy("house_id", day).agg(
         F.count("*").alias("n_rows"), F.min(row).alias("lo"), F.max(row).alias("hi")
     )
@@ -43,6 +43,15 @@ def latest_rows(rows: DataFrame, day: str):
     return split_conflicts(deciding_rows(rows, day))
 
 
+def latest_columns(rows: DataFrame, day: str, columns: list[str]) -> DataFrame:
+    """``house_id`` and ``columns`` of ``latest_rows`` without conflicts; a digest stands for the other columns on the way."""
+    numbers = {c for c, kind in rows.dtypes if kind == "double"}
+    others = [(F.col(c) + F.lit(0.0) if c in numbers else F.col(c)).alias(c) for c in ROW if c not in columns]  # makes -0.0 equal 0.0
+    digest = F.unhex(F.md5(F.to_json(F.struct(*others)))).alias("_others")
+    decided = deciding_rows(rows.select("house_id", day, *columns, digest), day, [*columns, "_others"])
+    return decided.where(~F.col("differ")).select("house_id", *[f"row.{c}" for c in columns])
+
+
 def merge_current(target: DataFrame, source: DataFrame) -> DataFrame:
     """Upsert ``source`` (one row per house) into ``target`` (one row per house).
 

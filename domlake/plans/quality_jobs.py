@@ -8,8 +8,8 @@ from domlake.operators.dependencies import column_dependencies as find_dependenc
 from domlake.operators.estimates import estimate_areas
 from domlake.operators.history import house_versions
 from domlake.operators.nearest import nearest_other_address as find_nearest
-from domlake.operators.same_buildings import same_buildings
-from domlake.plans.current import latest_rows
+from domlake.operators.same_buildings import PLACE, same_buildings
+from domlake.plans.current import latest_columns, latest_rows
 from domlake.plans.tables import live, live_cleaned, mart, snapshots
 from domlake.schema import REGISTER_COLUMNS
 from domlake.workspace import checkpoint, run_dir
@@ -109,7 +109,7 @@ def mart_differences(spark: SparkSession, tables: str) -> DataFrame:
 def nearest_other_address(spark: SparkSession, tables: str) -> DataFrame:
     """For each building's current row, the nearest building with another address and its distance."""
     accepted, _ = split_conformed(live_cleaned(spark, tables))
-    return find_nearest(latest_rows(accepted, "snapshot_date")[0])
+    return find_nearest(latest_columns(accepted, "snapshot_date", ["latitude", "longitude", *PLACE]))
 
 
 def column_dependencies(spark: SparkSession, tables: str) -> DataFrame:

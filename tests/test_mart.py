@@ -5,7 +5,7 @@ import tempfile
 
 from pyspark.sql import functions as F
 
-from domlake.plans.current import latest_rows, merge_current
+from domlake.plans.current import latest_columns, latest_rows, merge_current
 from domlake.schema import MART_SCHEMA
 from domlake.sources.mart import TOP_BUILDINGS_SQL, load_mart, query_mart, read_mart
 
@@ -78,3 +78,11 @@ def test_backfill_twice_gives_the_same_mart(spark):
     days = {r.snapshot_date for r in cleaned.select("snapshot_date").distinct().collect()}
     kept = mart(spark, folder).where(~F.col("run_date").isin(list(days))).count()
     assert read_mart(spark, f"{path}/mart").where(~F.col("run_date").isin(list(days))).count() == kept
+
+
+def test_some_columns_of_the_latest_rows(spark):
+    # Made-up rows: house 1 differs in a column that is not asked for, house 2 only in the sign of a zero.
+    blank = dict.fromkeys(MART_SCHEMA.fieldNames()) | {"run_date": D2, "address": "a"}
+    rows = [blank | x for x in ({"house_id": 1, "description": "x"}, {"house_id": 1}, {"house_id": 2, "square": 0.0}, {"house_id": 2, "square": -0.0})]
+    found = latest_columns(spark.createDataFrame([tuple(r.values()) for r in rows], MART_SCHEMA), "run_date", ["address"])
+    assert [tuple(r) for r in found.collect()] == [(2, "a")]
