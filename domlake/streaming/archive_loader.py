@@ -18,6 +18,7 @@ loaded member (``load_key``); rows the mart held before are under
 ``load_key=initial`` and are never touched.
 """
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,10 +67,14 @@ def _batch_writer(lake: str, mart: str, state: str):
         loads = [(r.snapshot_date, r.load_key) for r in todo]
         keys = spark.createDataFrame([(r.raw_path, r.snapshot_date, r.load_key) for r in todo], "raw_path string, run_date date, load_key string")
         raw = read_raw(spark, scan_files(lake, [r.raw_path for r in todo]), raw_root=lake)
-        cleaned = join_small(clean(raw), keys, "raw_path")
-        accepted, rejected = split_conformed(cleaned)
-        replace_partitions(rejected, f"{state}/rejects", "run_date", "load_key", keys=loads)
-        replace_partitions(accepted.select(*REGISTER_COLUMNS, "run_date", "load_key"), mart, "run_date", "load_key", keys=loads)
+        # Both outputs are read twice, for their rows and for the partitions they fill.
+        cleaned = join_small(clean(raw), keys, "raw_path").persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            accepted, rejected = split_conformed(cleaned)
+            replace_partitions(rejected, f"{state}/rejects", "run_date", "load_key", keys=loads)
+            replace_partitions(accepted.select(*REGISTER_COLUMNS, "run_date", "load_key"), mart, "run_date", "load_key", keys=loads)
+        finally:
+            cleaned.unpersist()
 
     return write
 

@@ -127,3 +127,24 @@ def test_archive_stream_later_archive_replaces_earlier(spark):
     assert [r.status for r in failed.collect()] == ["unsafe_name"]
     with open(f"{run}/lake/raw/20261209/h.csv", "rb") as f:
         assert rows_of([(f.read(),)]) == rows_of([(member_csv([(3, "300")]),)])
+
+
+def test_each_archived_row_is_parsed_once(spark, monkeypatch):
+    run, day, parsed = tempfile.mkdtemp(prefix="run-", dir="/tmp"), date(2026, 12, 9), spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            parsed.add(batch.num_rows)
+            yield batch
+
+    clean = archive_loader.clean
+    monkeypatch.setattr(archive_loader, "clean", lambda raw: clean(raw.mapInArrow(count, raw.schema)))
+    ddl = "archive_path string, snapshot_date date, received_at timestamp, content binary"
+    archives = [(f"inbox/{i}.zip", day, datetime(2026, 12, 9, i), zipped(f"{i}.csv", member_csv([(i, "100"), (-1, "200")]))) for i in (1, 2)]
+    spark.createDataFrame(archives, ddl).write.parquet(f"{run}/inbox")
+    archive_loader.seed_mart(spark.createDataFrame([], MART_SCHEMA), f"{run}/mart")
+    stream = spark.readStream.schema(ddl).parquet(f"{run}/inbox")
+    archive_loader.start(stream, f"{run}/lake", f"{run}/mart", f"{run}/state", f"{run}/checkpoint").awaitTermination()
+    assert sorted(r.house_id for r in archive_loader.read_loaded_mart(spark, f"{run}/mart").collect()) == [1, 2]
+    assert spark.read.parquet(f"{run}/state/rejects").count() == 2
+    assert parsed.value == 4
