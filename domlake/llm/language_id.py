@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import arrow_udf
 
 from domlake.llm.arrays import slices
-from domlake.operators.joins import join_small
 
 ORDER = 3
 UNKNOWN = "und"
@@ -72,36 +71,41 @@ class ContextTree:
         return cost
 
 
-def _some(labelled: DataFrame, lang: str, text: str, first: int, last: int) -> DataFrame:
-    """The ``first`` to ``last`` text of each language, about, in an order given by the texts' hashes."""
-    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
-    sizes = rows.groupBy("lang").agg(F.count(F.lit(1)).alias("size"))
-    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20)) / float(1 << 20) * F.col("size")
-    return join_small(rows, sizes, "lang").where((place >= first) & (place < last)).select("lang", "text")
-
+def learn(labelled: DataFrame, lang: str = "lang", text: str = "text") -> dict[str, ContextTree]:
+    """A context tree for each value of ``lang``, from all its texts.
 
-def learn(labelled: DataFrame, lang: str = "lang", text: str = "text", per_language: int = 500) -> dict[str, ContextTree]:
-    """A context tree for each value of ``lang``, from about ``per_language`` whole texts of each.
-
-    The texts are chosen by their hashes.  That bound also bounds the counts,
-    which are summed on the cluster and gathered on the driver.  Rows without a
-    text or a language are left out.
+    The counts are summed on the cluster and gathered on the driver.  There is one for
+    each different run of ``ORDER`` + 1 bytes, so their number follows the alphabets
+    and hardly the number of texts.  Rows without a text or a language are left out.
     """
-    chosen = _some(labelled, lang, text, 0, per_language)
-    counts = chosen.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    rows = labelled.select(F.col(lang).alias("lang"), F.col(text).alias("text")).dropna()
+    counts = rows.mapInArrow(_count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     table = counts.toArrow()
     langs, grams, n = (table[c].to_numpy() for c in ("lang", "gram", "n"))
-    return {x: ContextTree(grams[langs == x], n[langs == x]) for x in sorted(set(langs))}
+    places = {x: langs == x for x in sorted(set(langs))}
+    return {x: ContextTree(grams[at], n[at]) for x, at in places.items()}
 
 
-def usual_bits(labelled: DataFrame, trees: dict[str, ContextTree], lang: str = "lang", text: str = "text", per_language: int = 500) -> float | None:
-    """Bits per byte that 99 of 100 texts stay below, measured on about 100 texts of each language.
+def judged_by_others(docs: DataFrame, lang: str = "lang", text: str = "text") -> DataFrame | None:
+    """``docs`` with ``found``, the ``language`` of each text by what other texts taught; None if none names its language.
 
-    ``trees`` were learned from the same table and ``per_language``, but from other
-    texts.  None if there are no others.
+    A text that took part in learning would always look usual.  So the texts are
+    halved by their hashes, and each half is judged by the trees of the other.  A
+    language that only one half has is known to both.
     """
-    others = _some(labelled, lang, text, per_language, per_language + 100)
-    return others.select(language(F.col("text"), trees)["bits"].alias("bits")).agg(F.percentile_approx("bits", 0.99)).first()[0]
+    half = F.pmod(F.xxhash64(text), F.lit(2))
+    first, second = (learn(docs.where(half == i), lang, text) for i in (0, 1))
+    if not first and not second:
+        return None
+    judges = [dict(sorted((first | second).items())), dict(sorted((second | first).items()))]
+    parts = [docs.where(half == i).withColumn("found", language(F.col(text), trees)) for i, trees in enumerate(judges)]
+    return parts[0].union(parts[1])
+
+
+def usual_bits(judged: DataFrame, lang: str = "lang") -> DataFrame:
+    """Per language found, the bits per byte (``usual``) that 99 of 100 of all texts that name a language stay below."""
+    named = judged.where(F.col(lang).isNotNull() & F.col("found.bits").isNotNull())
+    return named.groupBy(F.col("found.lang").alias("found_lang")).agg(F.percentile_approx("found.bits", 0.99).alias("usual"))
 
 
 def predict_batch(texts: pa.Array, trees: dict[str, ContextTree]) -> pa.Array:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from domlake.operators.components import components
 from domlake.llm.decontamination import with_leaks
-from domlake.llm.language_id import language, learn, usual_bits
+from domlake.llm.language_id import judged_by_others, learn, usual_bits
 from domlake.llm.near_duplicates import _rare_keys, _rest, near_duplicates
 from domlake.llm.quotation_links import reply_order
 from domlake.llm.url_reputation import host_and_path, judge, registered
@@ -176,8 +176,16 @@ def test_language_stage_keeps_what_it_cannot_judge(docs, spark):
     text = lambda letters, k: " ".join("".join(random.Random(k * 99 + i).choices(letters, k=4)) for i in range(60))
     texts = [text("kanutoi", k) for k in range(30)] + [text("schlwrft", k) for k in range(30)]
     named = docs(*texts, "жщюя " * 90, "12 3", None).withColumn("lang", F.when(F.col("doc_id") < 60, F.floor(F.col("doc_id") / 30).cast("string")))
-    trees = learn(named, per_language=20)
-    usual = usual_bits(named, trees, per_language=20)
-    found = {r.doc_id: r.x for r in named.select("doc_id", language(F.col("text"), trees).alias("x")).collect()}
-    assert all(found[i].bits < 1.2 * usual for i in range(60)) and found[60].bits > 1.5 * usual and found[61].bits is None
+    judged = judged_by_others(named)
+    usual = {r.found_lang: r.usual for r in usual_bits(judged).collect()}
+    found = {r.doc_id: r.found for r in judged.collect()}
+    assert all(found[i].bits < 1.2 * usual[found[i].lang] for i in range(60)) and found[61].bits is None
+    assert found[60].bits > 1.5 * max(usual.values())
+    assert {r.doc_id for r in corpus_pipeline.known_language(spark, named, "").collect()} == set(range(60))
     assert corpus_pipeline.known_language(spark, named.drop("lang").withColumn("lang", F.lit(None).cast("string")), "").count() == 63
+
+
+def test_languages_are_learned_from_all_texts(spark):
+    texts = spark.range(900).selectExpr("'aa' lang", "concat('kanu ', id) text")
+    tree = learn(texts)["aa"]
+    assert tree.orders[0][1].sum() == texts.selectExpr("sum(octet_length(text))").first()[0]
